@@ -63,4 +63,4 @@ def flag_skipped(
 
 def skip_conflicts(df: DataFrame, key, order: str, stored: DataFrame | None = None) -> DataFrame:
     """Keep the rows that do not lose their conflict key (insert-or-skip)."""
-    return flag_skipped(df, key, order, stored).where(~F.col("_skipped")).drop("_skipped")
+    return flag_skipped(df, key, order, stored).where(~F.col("_skipped")).select(*df.columns)

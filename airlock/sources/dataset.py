@@ -261,6 +261,25 @@ class Dataset:
         if not committed(self.spark, path):
             self.spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
+    # ------------------------------------------------------------ G3, G4
+    def draw_keys(
+        self, table: str, df: DataFrame, order: str = "line_no", start: int | None = None, unique_order: bool = False
+    ) -> DataFrame:
+        """Number ``df`` with the table's generated key and advance its counter.
+
+        Keys are ``start`` (default: the counter) plus the row's position in
+        ``order``.  The counter then stands one past the last key drawn.  A
+        supplied identity key fails before anything is drawn.
+        """
+        gen = self.model[table].generated_key
+        if gen is None:
+            raise ValueError(f"{table} has no generated key")
+        journal = self.journal()
+        begin = self.next_key(table, journal) if start is None else start
+        numbered = with_key(df, gen.name, order, begin, gen.kind == "identity", unique_order)
+        self._record(LoadResult(table, numbered.rows, 0, 0, False, len(journal)), "keys", begin + numbered.rows)
+        return numbered.df
+
     # ------------------------------------------------------------ quarantine
     def insert_valid(
         self,
