@@ -18,6 +18,7 @@ from airlock.functions import to_char, to_decimal, to_instant, to_integer, to_va
 from airlock.operators.conflicts import skip_conflicts
 from airlock.operators.conform import RULES, align, with_defaults
 from airlock.operators.validate import key_violations, null_violations, orphan_violations
+from airlock.plans import sqlparts as S
 from airlock.plans.airline import AIRLINE, FEED_TABLES, FEEDS, SEAT_CLASSES, STATUSES
 from airlock.plans.rules import AirlineFeeds
 from airlock.session import fresh_dir
@@ -329,3 +330,138 @@ def orphan_cascade(spark: SparkSession, feed_dir: str) -> DataFrame:
         [df.select(F.lit(n).alias("table_name"), "line_no", "depth") for n, df in bad.items()],
     )
 
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the feeds registered as views under their names;
+# tests compare each query above with its statement.
+
+COERCE_INTEGER_SQL = f"""
+SELECT line_no, employee_number AS raw, {S.as_int('employee_number')} AS value,
+       employee_number IS NOT NULL AND {S.as_int('employee_number')} IS NULL AS failed
+FROM employees"""
+
+COERCE_VARCHAR_SQL = "\nUNION ALL\n".join(
+    f"""SELECT line_no, '{c}' AS column_name, {c} AS raw, {S.as_varchar(c, n)} AS value,
+       {c} IS NOT NULL AND {S.as_varchar(c, n)} IS NULL AS failed FROM passengers"""
+    for c, n in (("first_name", 50), ("last_name", 50), ("passport_num", 20), ("email", 100))
+)
+
+COERCE_CHAR_SQL = f"""
+SELECT line_no, iata_code AS raw, {S.as_char('iata_code', 3)} AS value,
+       iata_code IS NOT NULL AND {S.as_varchar('iata_code', 3)} IS NULL AS failed
+FROM airports"""
+
+COERCE_DECIMAL_SQL = f"""
+SELECT line_no, amount AS raw, {S.as_money('amount')} AS value,
+       amount IS NOT NULL AND {S.as_money('amount')} IS NULL AS failed
+FROM bookings"""
+
+COERCE_TIMESTAMPTZ_SQL = "\nUNION ALL\n".join(
+    f"""SELECT line_no, '{c}' AS column_name, {c} AS raw, {S.as_instant(c)} AS value,
+       {c} IS NOT NULL AND {S.as_instant(c)} IS NULL AS failed FROM flight_instances"""
+    for c in ("departure_time", "arrival_time")
+)
+
+_FEED_COLUMNS = {
+    name: [f.name for f in schema.fields if f.name != "line_no"] for name, schema in FEEDS.items()
+}
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{t}' AS table_name, line_no, '{c}' AS column_name FROM {t} WHERE {c} IS NULL"
+    for t in FEED_TABLES
+    for c in _FEED_COLUMNS[t]
+)
+
+CHECK_BOUND_SQL = f"""
+SELECT 'aircraft_models' AS table_name, line_no, 'capacity_positive' AS rule,
+       CAST(capacity AS DECIMAL(12,2)) AS value FROM aircraft_models WHERE capacity <= 0
+UNION ALL
+SELECT 'bookings', line_no, 'amount_not_negative', CAST({S.as_money('amount')} AS DECIMAL(12,2))
+FROM bookings WHERE {S.as_money('amount')} < 0
+UNION ALL
+SELECT 'tickets', line_no, 'fare_not_negative', CAST(CAST(fare AS DECIMAL(10,2)) AS DECIMAL(12,2))
+FROM tickets WHERE try_cast(fare AS DECIMAL(10,2)) < 0"""
+
+CHECK_COLUMN_PAIR_SQL = f"""
+SELECT 'flights' AS table_name, line_no, 'airports_differ' AS rule FROM flights
+WHERE dep_airport_id = arr_airport_id
+UNION ALL
+SELECT 'flight_instances', line_no, 'arrival_after_departure' FROM flight_instances
+WHERE NOT ({S.as_instant('arrival_time')} > {S.as_instant('departure_time')})"""
+
+CHECK_ALLOWED_VALUES_SQL = """
+SELECT 'seats' AS table_name, line_no, 'seat_class_allowed' AS rule, seat_class AS value FROM seats
+WHERE seat_class NOT IN ('Economy', 'Business')
+UNION ALL
+SELECT 'flight_instances', line_no, 'status_allowed', status FROM flight_instances
+WHERE status NOT IN ('Scheduled', 'Departed', 'Arrived', 'Cancelled', 'Delayed')"""
+
+CHECK_TIME_CUTOFF_SQL = f"""
+SELECT line_no, {S.as_instant('departure_time')} AS departure FROM flight_instances
+WHERE {S.as_instant('departure_time')} <= TIMESTAMPTZ '2026-01-01 00:00:00+00'"""
+
+PRIMARY_KEY_SQL = """
+SELECT line_no, 'null' AS kind, CAST(NULL AS BIGINT) AS first_line FROM flight_crew
+WHERE instance_id IS NULL OR employee_id IS NULL
+UNION ALL
+SELECT line_no, 'repeat', first_line FROM (
+  SELECT line_no, min(line_no) OVER (PARTITION BY instance_id, employee_id) AS first_line
+  FROM flight_crew WHERE instance_id IS NOT NULL AND employee_id IS NOT NULL)
+WHERE line_no > first_line"""
+
+UNIQUE_KEY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT line_no, '{k}' AS key_name, first_line FROM (
+  SELECT line_no, min(line_no) OVER (PARTITION BY v) AS first_line
+  FROM (SELECT line_no, {expr} AS v FROM employees) WHERE v IS NOT NULL)
+WHERE line_no > first_line"""
+    for k, expr in (("employee_number", S.as_int("employee_number")), ("email", "email"), ("iin", "iin"))
+)
+
+_REFERENCES = [
+    (t, fk.column, fk.parent) for t in FEED_TABLES for fk in AIRLINE[t].foreign_keys if fk.parent in FEEDS
+]
+
+FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT DISTINCT '{t}' AS table_name, c.line_no, '{col}' AS column_name, CAST(c.{col} AS BIGINT) AS value
+FROM {t} c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT line_no FROM {p})"""
+    for t, col, p in _REFERENCES
+)
+
+SKIP_CONFLICTS_ON_KEY_SQL = """
+SELECT line_no, first_name, last_name, passport_num, email FROM passengers p
+WHERE passport_num IS NULL
+   OR NOT EXISTS (SELECT 1 FROM passengers q WHERE q.passport_num = p.passport_num AND q.line_no < p.line_no)"""
+
+SKIP_CONFLICTS_ANY_KEY_SQL = """
+SELECT line_no, instance_id, employee_id, assignment_role FROM flight_crew c
+WHERE instance_id IS NULL OR employee_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM flight_crew d WHERE d.instance_id = c.instance_id
+                  AND d.employee_id = c.employee_id AND d.line_no < c.line_no)"""
+
+ALIGN_COLUMNS_SQL = """
+SELECT line_no, first_name, last_name, role_id, employee_number, email, iin FROM employees"""
+
+DEFAULT_LITERAL_SQL = """
+SELECT line_no, flight_id, aircraft_id, departure_time, arrival_time, 'Scheduled' AS status
+FROM flight_instances"""
+
+SERIAL_KEY_SQL = """
+SELECT line_no, CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS ticket_id FROM tickets"""
+
+IDENTITY_KEY_SQL = """
+SELECT line_no, CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS passenger_id FROM passengers"""
+
+RESEND_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, line_no, first_line FROM (
+  SELECT line_no, min(line_no) OVER (PARTITION BY {', '.join(_FEED_COLUMNS[t])}) AS first_line
+  FROM (SELECT DISTINCT * FROM {t})) WHERE line_no > first_line"""
+    for t in FEED_TABLES
+)
+
+EMAIL_CASE_COLLISIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, lower(email) AS folded, count(DISTINCT email) AS spellings,
+       count(*) AS lines FROM {t} WHERE email IS NOT NULL GROUP BY lower(email)
+HAVING count(DISTINCT email) >= 2"""
+    for t in ("passengers", "employees")
+)

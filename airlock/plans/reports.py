@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airlock.functions import to_decimal, to_instant
 from airlock.operators.intervals import overlapping_pairs
+from airlock.plans import sqlparts as S
 from airlock.plans.rules import AirlineFeeds
 from airlock.session import fresh_dir
 
@@ -373,3 +374,142 @@ def crew_schedule_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
     return pairs.select("employee_id", "instance_id_a", "instance_id_b").withColumnsRenamed(
         {"instance_id_a": "instance_a", "instance_id_b": "instance_b"}
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the feeds registered as views under their names;
+# tests compare each query above with its statement.
+
+_DEP = S.as_instant("fi.departure_time")
+_ARR = S.as_instant("fi.arrival_time")
+
+TICKET_FACTS_SQL = f"""
+SELECT t.line_no, t.booking_id, b.passenger_id, b.booking_date AS booked_at, t.instance_id,
+       {_DEP} AS departure, fi.status, fi.flight_id, f.flight_number,
+       d.iata_code AS dep_iata, a.iata_code AS arr_iata, CAST(round(t.fare, 2) AS DECIMAL(11,2)) AS fare
+FROM tickets t
+LEFT JOIN bookings b ON b.line_no = t.booking_id
+LEFT JOIN flight_instances fi ON fi.line_no = t.instance_id
+LEFT JOIN flights f ON f.line_no = fi.flight_id
+LEFT JOIN airports d ON d.line_no = f.dep_airport_id
+LEFT JOIN airports a ON a.line_no = f.arr_airport_id"""
+
+FLIGHT_MANIFEST_SQL = """
+SELECT t.instance_id, bp.line_no AS pass_line, bp.ticket_id, s.seat_number,
+       p.passport_num, p.last_name, p.first_name
+FROM (SELECT DISTINCT * FROM boarding_passes) bp
+JOIN tickets t ON t.line_no = bp.ticket_id AND t.instance_id IS NOT NULL
+LEFT JOIN seats s ON s.line_no = bp.seat_id
+LEFT JOIN (bookings b JOIN passengers p ON p.line_no = b.passenger_id) ON b.line_no = t.booking_id"""
+
+CREW_ROSTER_SQL = f"""
+WITH trips AS (SELECT line_no, {_DEP} AS dep, {_ARR} AS arr FROM flight_instances fi),
+pairs AS (SELECT DISTINCT c.employee_id, c.instance_id FROM flight_crew c WHERE c.employee_id IS NOT NULL)
+SELECT p.employee_id, count(*) AS trips,
+       min(CASE WHEN arr > dep THEN dep END) AS first_departure,
+       max(CASE WHEN arr > dep THEN dep END) AS last_departure,
+       coalesce(sum(CASE WHEN arr > dep THEN epoch_us(arr) - epoch_us(dep) END) / 3600000000.0, 0.0) AS hours
+FROM pairs p JOIN trips t ON t.line_no = p.instance_id GROUP BY p.employee_id"""
+
+ROUTE_REVENUE_SQL = """
+SELECT fi.flight_id, f.flight_number, count(*) AS tickets,
+       CAST(coalesce(sum(round(t.fare, 2)), 0) AS DECIMAL(22,2)) AS revenue
+FROM tickets t JOIN flight_instances fi ON fi.line_no = t.instance_id
+JOIN flights f ON f.line_no = fi.flight_id
+GROUP BY fi.flight_id, f.flight_number"""
+
+INSTANCE_LOAD_FACTOR_SQL = """
+WITH sold AS (SELECT instance_id, count(*) AS n FROM tickets GROUP BY instance_id),
+boarded AS (SELECT t.instance_id, count(DISTINCT bp.ticket_id) AS n FROM boarding_passes bp
+            JOIN tickets t ON t.line_no = bp.ticket_id GROUP BY t.instance_id),
+cap AS (SELECT ac.line_no, m.capacity FROM aircrafts ac JOIN aircraft_models m ON m.line_no = ac.model_id)
+SELECT fi.line_no AS instance_id, coalesce(sold.n, 0) AS sold, coalesce(boarded.n, 0) AS boarded,
+       cap.capacity,
+       CASE WHEN cap.capacity > 0 THEN coalesce(boarded.n, 0) / cap.capacity END AS load_factor
+FROM flight_instances fi LEFT JOIN sold ON sold.instance_id = fi.line_no
+LEFT JOIN boarded ON boarded.instance_id = fi.line_no
+LEFT JOIN cap ON cap.line_no = fi.aircraft_id"""
+
+DAILY_DEPARTURES_BY_STATUS_SQL = f"""
+SELECT CAST({_DEP} AS DATE) AS day, status, count(*) AS trips FROM flight_instances fi
+WHERE {_DEP} IS NOT NULL GROUP BY 1, 2"""
+
+PASSENGER_HISTORY_SQL = f"""
+WITH tk AS (SELECT booking_id, count(*) AS n FROM tickets GROUP BY booking_id),
+bk AS (SELECT b.passenger_id, count(*) AS bookings, coalesce(sum(tk.n), 0) AS tickets,
+              sum({S.as_money('b.amount')}) AS amount, min(b.booking_date) AS first_booking,
+              max(b.booking_date) AS last_booking
+       FROM bookings b LEFT JOIN tk ON tk.booking_id = b.line_no GROUP BY b.passenger_id)
+SELECT p.line_no AS passenger_id, coalesce(bk.bookings, 0) AS bookings, CAST(coalesce(bk.tickets, 0) AS BIGINT) AS tickets,
+       CAST(coalesce(bk.amount, 0) AS DECIMAL(20,2)) AS amount, bk.first_booking, bk.last_booking
+FROM passengers p LEFT JOIN bk ON bk.passenger_id = p.line_no"""
+
+_LINKS = """SELECT DISTINCT fi.flight_id, b.passenger_id FROM tickets t
+  JOIN bookings b ON b.line_no = t.booking_id JOIN flight_instances fi ON fi.line_no = t.instance_id
+  WHERE b.passenger_id IS NOT NULL AND fi.flight_id IS NOT NULL"""
+
+TOP_ROUTES_BY_PASSENGERS_SQL = f"""
+WITH c AS (SELECT flight_id, count(*) AS passengers FROM ({_LINKS}) GROUP BY flight_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY passengers DESC, flight_id) AS INTEGER) AS rank, flight_id, passengers FROM c)
+SELECT r.rank, r.flight_id, f.flight_number, r.passengers FROM r LEFT JOIN flights f ON f.line_no = r.flight_id
+WHERE r.rank <= 10"""
+
+NO_SHOW_TICKETS_SQL = """
+SELECT fi.line_no AS instance_id, fi.status, count(*) AS tickets,
+       count(*) FILTER (WHERE t.line_no NOT IN (SELECT ticket_id FROM boarding_passes WHERE ticket_id IS NOT NULL)) AS no_shows
+FROM flight_instances fi JOIN tickets t ON t.instance_id = fi.line_no
+WHERE fi.status IN ('Departed', 'Arrived') GROUP BY fi.line_no, fi.status"""
+
+SEAT_DOUBLE_BOOKING_SQL = """
+SELECT t.instance_id, bp.seat_id, count(DISTINCT bp.ticket_id) AS tickets, min(bp.ticket_id) AS first_ticket
+FROM boarding_passes bp JOIN tickets t ON t.line_no = bp.ticket_id
+WHERE bp.seat_id IS NOT NULL AND t.instance_id IS NOT NULL
+GROUP BY t.instance_id, bp.seat_id HAVING count(DISTINCT bp.ticket_id) >= 2"""
+
+SEAT_AIRCRAFT_MISMATCH_SQL = """
+SELECT DISTINCT bp.line_no, bp.ticket_id, bp.seat_id, fi.aircraft_id AS trip_aircraft, s.aircraft_id AS seat_aircraft
+FROM boarding_passes bp JOIN tickets t ON t.line_no = bp.ticket_id
+JOIN flight_instances fi ON fi.line_no = t.instance_id JOIN seats s ON s.line_no = bp.seat_id
+WHERE fi.aircraft_id <> s.aircraft_id"""
+
+BOOKING_FARE_MISMATCH_SQL = f"""
+WITH f AS (SELECT booking_id, sum(round(fare, 2)) AS total, count(*) AS n FROM tickets
+           WHERE fare IS NOT NULL GROUP BY booking_id),
+b AS (SELECT line_no, {S.as_money('amount')} AS amount FROM bookings)
+SELECT b.line_no, b.amount, CAST(coalesce(f.total, 0) AS DECIMAL(20,2)) AS fares_total, coalesce(f.n, 0) AS tickets
+FROM b LEFT JOIN f ON f.booking_id = b.line_no
+WHERE b.amount IS NOT NULL AND b.amount <> coalesce(f.total, 0)"""
+
+BOOKING_AFTER_DEPARTURE_SQL = f"""
+SELECT t.line_no, t.booking_id, t.instance_id, b.booking_date, {_DEP} AS departure
+FROM tickets t JOIN bookings b ON b.line_no = t.booking_id JOIN flight_instances fi ON fi.line_no = t.instance_id
+WHERE b.booking_date > {_DEP}"""
+
+_CAPACITY = """SELECT ac.line_no, m.capacity FROM aircrafts ac JOIN aircraft_models m ON m.line_no = ac.model_id
+  WHERE m.capacity IS NOT NULL"""
+
+OVERBOOKED_INSTANCES_SQL = f"""
+WITH sold AS (SELECT instance_id, count(*) AS tickets FROM tickets WHERE instance_id IS NOT NULL GROUP BY 1)
+SELECT fi.line_no AS instance_id, sold.tickets, cap.capacity
+FROM flight_instances fi JOIN sold ON sold.instance_id = fi.line_no JOIN ({_CAPACITY}) cap ON cap.line_no = fi.aircraft_id
+WHERE sold.tickets > cap.capacity"""
+
+SEATS_OVER_CAPACITY_SQL = f"""
+WITH fitted AS (SELECT aircraft_id, count(DISTINCT seat_number) AS seats FROM seats
+                WHERE aircraft_id IS NOT NULL AND seat_number IS NOT NULL GROUP BY 1)
+SELECT CAST(fitted.aircraft_id AS BIGINT) AS aircraft_id, fitted.seats, cap.capacity
+FROM fitted JOIN ({_CAPACITY}) cap ON cap.line_no = fitted.aircraft_id WHERE fitted.seats > cap.capacity"""
+
+AIRCRAFT_SCHEDULE_OVERLAP_SQL = f"""
+WITH trips AS (SELECT line_no, aircraft_id, {_DEP} AS dep, {_ARR} AS arr FROM flight_instances fi)
+SELECT a.line_no AS instance_a, b.line_no AS instance_b, a.aircraft_id
+FROM trips a JOIN trips b ON a.aircraft_id = b.aircraft_id AND a.line_no < b.line_no
+WHERE a.arr > a.dep AND b.arr > b.dep AND a.dep < b.arr AND b.dep < a.arr"""
+
+CREW_SCHEDULE_OVERLAP_SQL = f"""
+WITH trips AS (SELECT line_no, {_DEP} AS dep, {_ARR} AS arr FROM flight_instances fi),
+duty AS (SELECT DISTINCT c.employee_id, c.instance_id, t.dep, t.arr FROM flight_crew c
+         JOIN trips t ON t.line_no = c.instance_id WHERE c.employee_id IS NOT NULL AND t.arr > t.dep)
+SELECT a.employee_id, a.instance_id AS instance_a, b.instance_id AS instance_b
+FROM duty a JOIN duty b ON a.employee_id = b.employee_id AND a.instance_id < b.instance_id
+WHERE a.dep < b.arr AND b.dep < a.arr"""
