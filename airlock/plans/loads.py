@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlock.plans.airline import AIRLINE, FEED_TABLES, REPEATED_LINES
-from airlock.plans.rules import AirlineFeeds
+from airlock.plans.rules import VIOLATION_REPORT_SQL, AirlineFeeds
 from airlock.session import fresh_dir
 from airlock.sources.dataset import Dataset
 
@@ -158,3 +158,26 @@ def load_tickets(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def load_boarding_passes(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load_feed_table(spark, feed_dir, "boarding_passes")
+
+
+# ------------------------------------------------------------- reference SQL
+# A feed loaded alone into an empty table breaks exactly the rules the
+# violation report lists for it (parents being the parent feeds' unskipped lines).
+
+
+def _load_sql(name: str) -> str:
+    return f"SELECT line_no, rule FROM ({VIOLATION_REPORT_SQL}) WHERE table_name = '{name}'"
+
+
+LOAD_AIRCRAFT_MODELS_SQL = _load_sql("aircraft_models")
+LOAD_AIRPORTS_SQL = _load_sql("airports")
+LOAD_AIRCRAFTS_SQL = _load_sql("aircrafts")
+LOAD_SEATS_SQL = _load_sql("seats")
+LOAD_FLIGHTS_SQL = _load_sql("flights")
+LOAD_EMPLOYEES_SQL = _load_sql("employees")
+LOAD_FLIGHT_INSTANCES_SQL = _load_sql("flight_instances")
+LOAD_FLIGHT_CREW_SQL = _load_sql("flight_crew")
+LOAD_PASSENGERS_SQL = _load_sql("passengers")
+LOAD_BOOKINGS_SQL = _load_sql("bookings")
+LOAD_TICKETS_SQL = _load_sql("tickets")
+LOAD_BOARDING_PASSES_SQL = _load_sql("boarding_passes")

@@ -119,3 +119,106 @@ def conflict_skip_report(spark: SparkSession, feed_dir: str) -> DataFrame:
             ).select(F.lit(name).alias("table_name"), "skipped", "differing", "keys")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the feeds registered as views under their names,
+# generated from the same table specs; tests compare the queries above with them.
+
+
+def _converted_sql(name: str) -> str:
+    """The feed's lines (copies once) with every target column converted, and the raw values."""
+    from airlock.plans import sqlparts as S
+
+    spec, feed = AIRLINE[name], {f.name: f.dataType.simpleString() for f in FEEDS[name].fields}
+    cols = ["line_no"]
+    for c in spec.columns:
+        if c.name not in feed:
+            continue
+        raw, src = c.name, feed[c.name]
+        if c.kind == "varchar":
+            conv = S.as_varchar(raw, c.length)
+        elif c.kind == "char":
+            conv = S.as_char(raw, c.length)
+        elif c.kind == "int" and src == "string":
+            conv = S.as_int(raw)
+        elif c.kind == "decimal" and src == "string":
+            conv = S.as_money(raw)
+        elif c.kind == "decimal":
+            conv = f"try_cast({raw} AS DECIMAL({c.precision},{c.scale}))"
+        elif c.kind == "timestamp" and src == "string":
+            conv = S.as_instant(raw)
+        else:
+            conv = raw
+        cols += [f"{conv} AS {c.name}", f"{raw} AS raw_{c.name}"]
+    return f"SELECT {', '.join(cols)} FROM (SELECT DISTINCT * FROM {name})"
+
+
+def _flagged_sql(name: str) -> str:
+    target = AIRLINE[name].conflict_target()
+    if not target:
+        return f"SELECT *, false AS skipped FROM ({_converted_sql(name)})"
+    present = " AND ".join(f"{k} IS NOT NULL" for k in target)
+    return (
+        f"SELECT *, coalesce({present} AND line_no > min(line_no) OVER (PARTITION BY {', '.join(target)}), false)"
+        f" AS skipped FROM ({_converted_sql(name)})"
+    )
+
+
+def _violations_sql(name: str) -> str:
+    spec = AIRLINE[name]
+    feed = {f.name for f in FEEDS[name].fields}
+    parts = []
+    base = f"f_{name}"
+    for c in spec.columns:
+        if c.name not in feed:
+            continue
+        parts.append(f"SELECT line_no, 'conversion:{c.name}' AS rule FROM {base} "
+                     f"WHERE raw_{c.name} IS NOT NULL AND {c.name} IS NULL")
+        parts.append(f"SELECT line_no, 'not_null:{c.name}' FROM {base} WHERE raw_{c.name} IS NULL")
+    for ch in spec.checks:
+        expr = ch.expr.replace("timestamp_seconds(", "to_timestamp(")
+        parts.append(f"SELECT line_no, 'check:{ch.name}' FROM {base} WHERE NOT ({expr})")
+    for key in spec.checked_keys():
+        present = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        parts.append(
+            f"SELECT line_no, 'unique:{','.join(key)}' FROM (SELECT line_no, min(line_no) OVER "
+            f"(PARTITION BY {', '.join(key)}) AS first FROM {base} WHERE NOT skipped AND {present}) WHERE line_no > first"
+        )
+    for fk in spec.foreign_keys:
+        if fk.parent in FEEDS:
+            parts.append(
+                f"SELECT line_no, 'foreign_key:{fk.column}' FROM {base} WHERE NOT skipped AND {fk.column} IS NOT NULL "
+                f"AND {fk.column} NOT IN (SELECT line_no FROM f_{fk.parent} WHERE NOT skipped)"
+            )
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, * FROM ({p})" for p in parts)
+
+
+_FLAGGED_CTES = "WITH " + ",\n".join(f"f_{n} AS ({_flagged_sql(n)})" for n in FEED_TABLES)
+
+VIOLATION_REPORT_SQL = _FLAGGED_CTES + "\n" + "\nUNION ALL\n".join(_violations_sql(n) for n in FEED_TABLES)
+
+VIOLATION_SUMMARY_SQL = (
+    "SELECT table_name, rule, count(DISTINCT line_no) AS lines, min(line_no) AS first_line FROM ("
+    + VIOLATION_REPORT_SQL
+    + ") GROUP BY table_name, rule"
+)
+
+
+def _conflict_sql(name: str) -> str:
+    spec = AIRLINE[name]
+    target = spec.conflict_target()
+    feed = {f.name for f in FEEDS[name].fields}
+    others = [c for c in spec.names if c in feed and c not in target]
+    same = " AND ".join(f"l.{c} IS NOT DISTINCT FROM w.{c}" for c in others) or "true"
+    on = " AND ".join(f"l.{k} = w.{k}" for k in target)
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS skipped, count(*) FILTER (WHERE NOT ({same})) AS differing, "
+        f"count(DISTINCT ({', '.join('l.' + k for k in target)},)) AS keys "
+        f"FROM f_{name} l JOIN f_{name} w ON {on} AND NOT w.skipped WHERE l.skipped"
+    )
+
+
+CONFLICT_SKIP_REPORT_SQL = _FLAGGED_CTES + "\n" + "\nUNION ALL\n".join(
+    _conflict_sql(n) for n in FEED_TABLES if AIRLINE[n].conflict_target()
+)

@@ -7,10 +7,13 @@ from tests.oracle import assert_same, duck
 
 MODULES = (checks, reports, rules, loads)
 CASES = sorted(
-    (name[: -len("_SQL")].lower(), mod)
-    for mod in MODULES
-    for name in dir(mod)
-    if name.endswith("_SQL") and not name.startswith("_")
+    {
+        (name[: -len("_SQL")].lower(), mod)
+        for mod in MODULES
+        for name in dir(mod)
+        if name.endswith("_SQL") and not name.startswith("_") and callable(getattr(mod, name[:-4].lower(), None))
+    },
+    key=lambda case: case[0],
 )
 
 
