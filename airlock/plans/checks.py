@@ -21,7 +21,7 @@ from airlock.operators.validate import key_violations, null_violations, orphan_v
 from airlock.plans import sqlparts as S
 from airlock.plans.airline import AIRLINE, FEED_TABLES, FEEDS, SEAT_CLASSES, STATUSES
 from airlock.plans.rules import AirlineFeeds
-from airlock.session import fresh_dir
+from airlock.session import fresh_dir, work_dir
 from airlock.sources.dataset import Dataset
 
 # ---------------------------------------------------------------- conversions
@@ -295,6 +295,7 @@ def orphan_cascade(spark: SparkSession, feed_dir: str) -> DataFrame:
     the bad parent lines it references is d - 1.  The feeds' references form
     no cycle, so one pass over the tables parents first reaches the fixpoint.
     """
+    work_dir(spark)
     feeds = AirlineFeeds(spark, feed_dir)
     bad: dict[str, DataFrame] = {}
     for name in FEED_TABLES:
@@ -324,7 +325,9 @@ def orphan_cascade(spark: SparkSession, feed_dir: str) -> DataFrame:
             table_bad = zero.unionByName(deeper)
         else:
             table_bad = zero
-        bad[name] = table_bad.select("line_no", F.col("depth").cast("int"))
+        # Children read this set once per reference; checkpointing it (two
+        # columns per bad line) keeps their plans from recomputing every ancestor.
+        bad[name] = table_bad.select("line_no", F.col("depth").cast("int")).checkpoint(eager=True)
     return reduce(
         DataFrame.unionByName,
         [df.select(F.lit(n).alias("table_name"), "line_no", "depth") for n, df in bad.items()],

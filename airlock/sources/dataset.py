@@ -5,7 +5,7 @@ Layout below the dataset's location::
     gen=<stamp>/                   one generation per reset
         <table>/_load=<seq>/       the rows one accepted batch appended
         _violations/_load=<seq>/   the violations of the batch numbered seq
-        _journal/<seq>/            one row per finished batch: counts, keys drawn
+        _journal/<seq>.json        one entry per finished batch: counts, keys drawn
         _outcomes/, _quarantine/   per-line outcomes of quarantining loads
 
 A batch's rows land in a folder of their own that is written once and never
@@ -23,6 +23,7 @@ where they are until their owner removes them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -37,18 +38,6 @@ from airlock.operators.keys import with_key
 from airlock.operators.validate import batch_violations
 from airlock.spec import Model, Table
 
-JOURNAL_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("run", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("offered", T.LongType()),
-        T.StructField("skipped", T.LongType()),
-        T.StructField("stored", T.LongType()),
-        T.StructField("refused", T.BooleanType()),
-        T.StructField("key_next", T.LongType()),
-    ]
-)
 VIOLATION_SCHEMA = "table_name string, line_no bigint, rule string"
 REPORT_SCHEMA = "table_name string, offered bigint, skipped bigint, stored bigint, refused boolean"
 
@@ -88,6 +77,29 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def _read_text(spark: SparkSession, jpath) -> str:
+    jvm = spark.sparkContext._jvm
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file by name; it appears only once complete (write, then rename)."""
+    fs, final = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not move {tmp} into place as {path}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -108,6 +120,7 @@ class Dataset:
         if self.generation is None:
             self.generation = self._new_generation()
         self.root = f"{self.location}/{self.generation}"
+        self._journal: list[dict] | None = None
 
     # ------------------------------------------------------------------ S1, S2
     @classmethod
@@ -162,11 +175,17 @@ class Dataset:
         return self.read(table, before).select(F.col(spec.primary_key[0]).cast("bigint").alias("key"))
 
     def journal(self) -> list[dict]:
-        path = f"{self.root}/_journal"
-        if not path_exists(self.spark, path):
-            return []
-        rows = self.spark.read.schema(JOURNAL_SCHEMA).option("recursiveFileLookup", "true").parquet(path).collect()
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        """Finished batches in order.  Each entry is one small JSON file, read on the driver."""
+        if self._journal is None:
+            fs, p = _fs(self.spark, f"{self.root}/_journal")
+            entries = []
+            if fs.exists(p):
+                for st in fs.listStatus(p):
+                    name = st.getPath().getName()
+                    if name.endswith(".json"):
+                        entries.append(json.loads(_read_text(self.spark, st.getPath())))
+            self._journal = sorted(entries, key=lambda r: r["seq"])
+        return list(self._journal)
 
     def next_key(self, table: str, journal: list[dict] | None = None) -> int:
         """The table's key counter: one past the last key drawn."""
@@ -233,7 +252,7 @@ class Dataset:
             )
             vpath = f"{self.root}/_violations/_load={seq}"
             if not committed(self.spark, vpath):
-                violations.distinct().write.mode("append").parquet(vpath)
+                (violations if unique_order else violations.distinct()).write.mode("append").parquet(vpath)
             refused = not self.violations(seq).isEmpty()
             dpath = f"{self.table_path(table)}/_load={seq}"
             if not refused and not committed(self.spark, dpath):
@@ -256,10 +275,13 @@ class Dataset:
         return int(r["n"]), int(r["s"])
 
     def _record(self, r: LoadResult, run: str, key_next: int) -> None:
-        row = [(r.seq, run, r.table_name, r.offered, r.skipped, r.stored, r.refused, key_next)]
-        path = f"{self.root}/_journal/{r.seq:08d}"
-        if not committed(self.spark, path):
-            self.spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        """Append the batch's journal entry: written beside its name, then renamed into place."""
+        entry = {"seq": r.seq, "run": run, "table_name": r.table_name, "offered": r.offered, "skipped": r.skipped,
+                 "stored": r.stored, "refused": r.refused, "key_next": key_next}
+        final = f"{self.root}/_journal/{r.seq:08d}.json"
+        if not path_exists(self.spark, final):
+            _write_text(self.spark, final, json.dumps(entry))
+        self._journal = None
 
     # ------------------------------------------------------------ G3, G4
     def draw_keys(

@@ -8,9 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet feed with its declared schema (no inference)."""
-    return spark.read.schema(schema).parquet(path)
+def read_feed(
+    spark: SparkSession, path: str, schema: T.StructType, bytes_per_task: int | None = 1 << 20
+) -> DataFrame:
+    """Read one Parquet feed with its declared schema (no inference).
+
+    A feed stored as one unsplittable file scans in a single task.  When that
+    leaves cores idle and the file is large enough to be worth it (over
+    ``bytes_per_task`` per extra task), the rows are spread round-robin over
+    more partitions so the row-level conversions run in parallel.  Feeds
+    stored as many files, as at cluster scale, are left as they are.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    if not bytes_per_task:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    scans = df.rdd.getNumPartitions()
+    if scans >= cores:
+        return df
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    size = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+    wanted = min(cores, max(1, size // bytes_per_task))
+    return df.repartition(wanted) if wanted > scans else df
 
 
 def from_rows(
