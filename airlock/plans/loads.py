@@ -181,3 +181,70 @@ LOAD_PASSENGERS_SQL = _load_sql("passengers")
 LOAD_BOOKINGS_SQL = _load_sql("bookings")
 LOAD_TICKETS_SQL = _load_sql("tickets")
 LOAD_BOARDING_PASSES_SQL = _load_sql("boarding_passes")
+
+
+def _quarantine_ctes() -> str:
+    """One CTE per feed, parents first: (line_no, outcome, reasons) as quarantine_load decides."""
+    from airlock.plans.airline import FEEDS
+    from airlock.plans.rules import _converted_sql
+
+    ctes = []
+    for name in FEED_TABLES:
+        spec = AIRLINE[name]
+        feed = {f.name for f in FEEDS[name].fields}
+        rules = []
+        for c in spec.columns:
+            if c.name in feed:
+                rules.append(f"CASE WHEN raw_{c.name} IS NOT NULL AND {c.name} IS NULL THEN 'conversion:{c.name}' END")
+                rules.append(f"CASE WHEN raw_{c.name} IS NULL THEN 'not_null:{c.name}' END")
+        for ch in spec.checks:
+            expr = ch.expr.replace("timestamp_seconds(", "to_timestamp(")
+            rules.append(f"CASE WHEN NOT ({expr}) THEN 'check:{ch.name}' END")
+        ctes.append(
+            f"c_{name} AS (SELECT *, list_sort(list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL)) AS rowrules "
+            f"FROM ({_converted_sql(name)}))"
+        )
+        target = spec.conflict_target()
+        if target:
+            present = " AND ".join(f"{k} IS NOT NULL" for k in target)
+            skip = f"coalesce({present} AND line_no > min(line_no) OVER (PARTITION BY {', '.join(target)}), false)"
+        else:
+            skip = "false"
+        ctes.append(f"v_{name} AS (SELECT *, {skip} AS skipped FROM c_{name} WHERE len(rowrules) = 0)")
+        later = []
+        for key in spec.checked_keys():
+            present = " AND ".join(f"{k} IS NOT NULL" for k in key)
+            later.append(
+                f"SELECT line_no, 'unique:{','.join(key)}' AS rule FROM (SELECT line_no, min(line_no) OVER "
+                f"(PARTITION BY {', '.join(key)}) AS first FROM v_{name} WHERE NOT skipped AND {present}) WHERE line_no > first"
+            )
+        for fk in spec.foreign_keys:
+            if fk.parent in FEEDS:
+                later.append(
+                    f"SELECT line_no, 'foreign_key:{fk.column}' AS rule FROM v_{name} WHERE NOT skipped AND {fk.column} IS NOT NULL "
+                    f"AND {fk.column} NOT IN (SELECT line_no FROM q_{fk.parent} WHERE outcome = 'stored')"
+                )
+        why = (
+            f"(SELECT line_no, list_sort(list(DISTINCT rule)) AS why FROM ({' UNION ALL '.join(later)}) GROUP BY line_no)"
+            if later else "(SELECT NULL::BIGINT AS line_no, NULL::VARCHAR[] AS why WHERE false)"
+        )
+        ctes.append(
+            f"q_{name} AS (SELECT line_no, 'quarantined' AS outcome, rowrules AS reasons FROM c_{name} WHERE len(rowrules) > 0 "
+            f"UNION ALL SELECT v.line_no, CASE WHEN v.skipped THEN 'skipped' WHEN w.why IS NOT NULL THEN 'quarantined' "
+            f"ELSE 'stored' END, CASE WHEN v.skipped OR w.why IS NULL THEN []::VARCHAR[] ELSE w.why END "
+            f"FROM v_{name} v LEFT JOIN {why} w ON w.line_no = v.line_no)"
+        )
+    return "WITH " + ",\n".join(ctes)
+
+
+QUARANTINE_LOAD_SQL = _quarantine_ctes() + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, line_no, outcome, reasons FROM q_{n}" for n in FEED_TABLES
+)
+
+KEY_GAP_REPORT_SQL = (
+    "SELECT table_name, count(DISTINCT line_no) AS drawn, count(*) FILTER (WHERE outcome = 'stored') AS stored, "
+    "count(DISTINCT line_no) - count(*) FILTER (WHERE outcome = 'stored') AS unused, "
+    "min(line_no) FILTER (WHERE outcome <> 'stored') AS first_unused, max(line_no) AS max_key FROM ("
+    + QUARANTINE_LOAD_SQL
+    + ") WHERE table_name <> 'flight_crew' GROUP BY table_name"
+)

@@ -346,9 +346,13 @@ class Dataset:
             parents = {fk.column: self.keys(fk.parent, before=seq) for fk in spec.foreign_keys if fk.parent in loaded}
         valid = batch.where(F.size(RULES) == 0)
         target = spec.conflict_target()
-        flagged = flag_skipped(valid, target, rank, stored if target else None)
+        key_cols = self._key_columns(spec)
+        state = self.key_state(table, before=seq)
+        earlier_valid = stored.select(*key_cols).unionByName(state.select(*key_cols))
+        earlier_kept = stored.select(*key_cols).unionByName(state.where(~F.col("_skipped")).select(*key_cols))
+        flagged = flag_skipped(valid, target, rank, earlier_valid if target else None)
         later = batch_violations(
-            flagged.withColumn(RULES, F.array().cast("array<string>")), spec, rank, stored, parents, report=order
+            flagged.withColumn(RULES, F.array().cast("array<string>")), spec, rank, earlier_kept, parents, report=order
         )
         reasons = later.groupBy(order).agg(F.array_sort(F.collect_set("rule")).alias("_why"))
         judged = (
@@ -374,6 +378,9 @@ class Dataset:
                 every.select(
                     F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "outcome", "reasons"
                 ).write.mode("append").parquet(opath)
+            kpath = f"{self.root}/_keystate/{table}/_load={seq}"
+            if key_cols and not committed(self.spark, kpath):
+                flagged.select(*key_cols, "_skipped").write.mode("append").parquet(kpath)
             qpath = f"{self.root}/_quarantine/_load={seq}"
             if not committed(self.spark, qpath):
                 every.where(F.col("outcome") == "quarantined").join(raw, order).select(
@@ -392,6 +399,32 @@ class Dataset:
         self._record(result, run, start + drawn)
         return result
 
+    @staticmethod
+    def _key_columns(spec: Table) -> list[str]:
+        cols = set(spec.conflict_target() or ())
+        for k in spec.checked_keys():
+            cols |= set(k)
+        return [c for c in spec.names if c in cols]
+
+    def key_state(self, table: str, before: int | None = None) -> DataFrame:
+        """Key values of the valid lines earlier quarantining batches judged, with their skip flag.
+
+        A later batch skips a line whose conflict key any earlier valid line
+        held, and tests its other unique keys against earlier unskipped valid
+        lines, whether those were stored or quarantined.
+        """
+        spec = self.model[table]
+        cols = self._key_columns(spec)
+        fields = [spec.schema[c] for c in cols] + [T.StructField("_skipped", T.BooleanType())]
+        schema = T.StructType([*fields, T.StructField("_load", T.LongType())])
+        path = f"{self.root}/_keystate/{table}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], T.StructType(fields))
+        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        if before is not None:
+            df = df.where(F.col("_load") < before)
+        return df.drop("_load")
+
     def outcomes(self, seq: int | None = None) -> DataFrame:
         """Per-line outcomes of quarantining loads (one batch, or all)."""
         schema = "table_name string, line_no bigint, outcome string, reasons array<string>, _load bigint"

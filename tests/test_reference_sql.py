@@ -2,10 +2,10 @@
 
 import pytest
 
-from airlock.plans import checks, reports, rules, loads
+from airlock.plans import checks, reports, rules, loads, merge
 from tests.oracle import assert_same, duck
 
-MODULES = (checks, reports, rules, loads)
+MODULES = (checks, reports, rules, loads, merge)
 CASES = sorted(
     {
         (name[: -len("_SQL")].lower(), mod)
