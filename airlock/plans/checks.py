@@ -468,3 +468,41 @@ EMAIL_CASE_COLLISIONS_SQL = "\nUNION ALL\n".join(
 HAVING count(DISTINCT email) >= 2"""
     for t in ("passengers", "employees")
 )
+
+
+def _orphan_cascade_ctes() -> str:
+    """Per feed, parents first: z_<t> its depth-0 lines, b_<t> every bad line with its depth."""
+    from airlock.plans.rules import _flagged_sql
+
+    ctes = []
+    for name in FEED_TABLES:
+        spec = AIRLINE[name]
+        feed = {f.name for f in FEEDS[name].fields}
+        causes = ["skipped"]
+        for c in spec.columns:
+            if c.name in feed:
+                causes.append(f"(raw_{c.name} IS NOT NULL AND {c.name} IS NULL)")
+                causes.append(f"raw_{c.name} IS NULL")
+        for ch in spec.checks:
+            causes.append(f"coalesce(NOT ({ch.expr.replace('timestamp_seconds(', 'to_timestamp(')}), false)")
+        refs = [fk for fk in spec.foreign_keys if fk.parent in FEEDS]
+        for fk in refs:
+            causes.append(f"({fk.column} IS NOT NULL AND {fk.column} NOT IN (SELECT line_no FROM {fk.parent}))")
+        ctes.append(f"f_{name} AS ({_flagged_sql(name)})")
+        ctes.append(f"z_{name} AS (SELECT DISTINCT line_no FROM f_{name} WHERE {' OR '.join(causes)})")
+        inherited = [
+            f"SELECT c.line_no, p.depth + 1 AS depth FROM f_{name} c JOIN b_{fk.parent} p ON c.{fk.column} = p.line_no"
+            for fk in refs
+        ]
+        deeper = (
+            f" UNION ALL SELECT line_no, min(depth) FROM ({' UNION ALL '.join(inherited)}) "
+            f"WHERE line_no NOT IN (SELECT line_no FROM z_{name}) GROUP BY line_no"
+            if inherited else ""
+        )
+        ctes.append(f"b_{name} AS (SELECT line_no, 0 AS depth FROM z_{name}{deeper})")
+    return "WITH " + ",\n".join(ctes)
+
+
+ORPHAN_CASCADE_SQL = _orphan_cascade_ctes() + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, line_no, CAST(depth AS INTEGER) AS depth FROM b_{n}" for n in FEED_TABLES
+)
