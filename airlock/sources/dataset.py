@@ -366,11 +366,11 @@ class Dataset:
             .withColumn("reasons", F.when(F.col("_skipped"), F.array().cast("array<string>")).otherwise(
                 F.coalesce(F.col("_why"), F.array().cast("array<string>"))))
         )
-        cols = [*[c for c in spec.names if c in batch.columns], order, "outcome", "reasons"]
+        cols = [*[c for c in spec.names if c in batch.columns], order, "outcome", "reasons", "_valid"]
         bad_rows = batch.where(F.size(RULES) > 0).withColumns(
-            {"outcome": F.lit("quarantined"), "reasons": F.array_sort(RULES)}
+            {"outcome": F.lit("quarantined"), "reasons": F.array_sort(RULES), "_valid": F.lit(False)}
         )
-        every = judged.select(*cols).unionByName(bad_rows.select(*cols))
+        every = judged.withColumn("_valid", F.lit(True)).select(*cols).unionByName(bad_rows.select(*cols))
         every = every.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             opath = f"{self.root}/_outcomes/_load={seq}"
@@ -380,7 +380,9 @@ class Dataset:
                 ).write.mode("append").parquet(opath)
             kpath = f"{self.root}/_keystate/{table}/_load={seq}"
             if key_cols and not committed(self.spark, kpath):
-                flagged.select(*key_cols, "_skipped").write.mode("append").parquet(kpath)
+                every.where(F.col("_valid")).select(
+                    *key_cols, (F.col("outcome") == "skipped").alias("_skipped")
+                ).write.mode("append").parquet(kpath)
             qpath = f"{self.root}/_quarantine/_load={seq}"
             if not committed(self.spark, qpath):
                 every.where(F.col("outcome") == "quarantined").join(raw, order).select(
