@@ -27,3 +27,16 @@ def test_matches_reference_sql(spark, sf01, con, name, mod):
     query = getattr(mod, name)
     sql = getattr(mod, name.upper() + "_SQL")
     assert_same(query(spark, sf01), con, sql, name)
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name,mod", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name, mod):
+    """The same comparisons over a small copy of the feeds rich in nulls, copies and repeated keys."""
+    query = getattr(mod, name)
+    sql = getattr(mod, name.upper() + "_SQL")
+    assert_same(query(spark, odd), odd_con, sql, name)
