@@ -221,7 +221,11 @@ def top_routes_by_passengers(spark: SparkSession, feed_dir: str, top: int = 10)
         _passenger_routes(feeds).distinct().groupBy("flight_id").agg(F.count(F.lit(1)).alias("passengers"))
     )
     best = counts.orderBy(F.col("passengers").desc(), F.col("flight_id").asc()).limit(top)
-    routes = _parent(feeds.raw("flights"), "r", "flight_number")
+    # Only the winners' route lines are looked up: the route feed grows with the
+    # data, the winners are ``top`` rows, so they are the side broadcast.
+    routes = _parent(feeds.raw("flights"), "r", "flight_number").join(
+        F.broadcast(best.select("flight_id")), F.col("r_line") == F.col("flight_id"), "left_semi"
+    )
     w = Window.orderBy(F.col("passengers").desc(), F.col("flight_id").asc())
     return (
         best.join(F.broadcast(routes), F.col("flight_id") == F.col("r_line"), "left")
