@@ -127,12 +127,28 @@ def _ticket_routes(feeds: AirlineFeeds) -> DataFrame:
 
 
 def route_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Per route: ticket lines sold over all its trips and their fares in cents."""
+    """Per route: ticket lines sold over all its trips and their fares in cents.
+
+    Tickets are summed per trip before any join (a trip holding a tenth of all
+    tickets becomes one partial row per task), trip totals are summed per
+    route, and the route's number is looked up last, once per route.
+    """
     feeds = AirlineFeeds(spark, feed_dir)
-    return _ticket_routes(feeds).groupBy("flight_id").agg(
-        F.first("flight_number").alias("flight_number"),
-        F.count(F.lit(1)).alias("tickets"),
-        F.coalesce(F.sum(_cents("fare")), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    per_trip = (
+        feeds.raw("tickets").where(F.col("instance_id").isNotNull())
+        .groupBy("instance_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(_cents("fare")).alias("_fares"))
+    )
+    trips = _parent(feeds.raw("flight_instances"), "t", "flight_id").where(F.col("flight_id").isNotNull())
+    routes = _parent(feeds.raw("flights"), "r", "flight_number")
+    per_route = (
+        per_trip.join(trips, F.col("instance_id") == F.col("t_line"), "inner")
+        .groupBy("flight_id")
+        .agg(F.sum("_n").alias("tickets"), F.sum("_fares").alias("_fares"))
+    )
+    return per_route.join(routes, F.col("flight_id") == F.col("r_line"), "inner").select(
+        "flight_id", "flight_number", "tickets",
+        F.coalesce(F.col("_fares"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
     )
 
 
