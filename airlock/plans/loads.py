@@ -248,3 +248,34 @@ KEY_GAP_REPORT_SQL = (
     + QUARANTINE_LOAD_SQL
     + ") WHERE table_name <> 'flight_crew' GROUP BY table_name"
 )
+
+
+def _airline_load_sql() -> str:
+    """The load report: refusals decided parents first, references tested against stored keys only."""
+    from airlock.plans.rules import _converted_sql, _flagged_sql, _violations_sql
+
+    def stored_keys(parent: str) -> str:
+        return f"SELECT line_no FROM f_{parent} WHERE NOT skipped AND NOT (SELECT refused FROM r_{parent})"
+
+    ctes, rows = [], []
+    for name in FEED_TABLES:
+        target = AIRLINE[name].conflict_target()
+        ctes.append(f"f_{name} AS ({_flagged_sql(name)})")
+        ctes.append(f"r_{name} AS (SELECT EXISTS ({_violations_sql(name, stored_keys)}) AS refused)")
+        if target:
+            present = " AND ".join(f"{k} IS NOT NULL" for k in target)
+            skipped = (f"count(*) FILTER (WHERE {present}) - count(DISTINCT ({', '.join(target)},)) "
+                       f"FILTER (WHERE {present})")
+        else:
+            skipped = "0"
+        ctes.append(f"n_{name} AS (SELECT count(*) AS offered, {skipped} AS skipped "
+                    f"FROM ({_converted_sql(name, distinct=False)}))")
+        rows.append(
+            f"SELECT '{name}' AS table_name, offered, skipped, CASE WHEN refused THEN 0 ELSE offered - skipped END "
+            f"AS stored, refused FROM n_{name}, r_{name}"
+        )
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(rows)
+
+
+AIRLINE_LOAD_SQL = _airline_load_sql()
+

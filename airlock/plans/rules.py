@@ -126,8 +126,8 @@ def conflict_skip_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 # generated from the same table specs; tests compare the queries above with them.
 
 
-def _converted_sql(name: str) -> str:
-    """The feed's lines (copies once) with every target column converted, and the raw values."""
+def _converted_sql(name: str, distinct: bool = True) -> str:
+    """The feed's lines (copies once unless ``distinct`` is false), converted and raw."""
     from airlock.plans import sqlparts as S
 
     spec, feed = AIRLINE[name], {f.name: f.dataType.simpleString() for f in FEEDS[name].fields}
@@ -151,7 +151,8 @@ def _converted_sql(name: str) -> str:
         else:
             conv = raw
         cols += [f"{conv} AS {c.name}", f"{raw} AS raw_{c.name}"]
-    return f"SELECT {', '.join(cols)} FROM (SELECT DISTINCT * FROM {name})"
+    source = f"(SELECT DISTINCT * FROM {name})" if distinct else name
+    return f"SELECT {', '.join(cols)} FROM {source}"
 
 
 def _flagged_sql(name: str) -> str:
@@ -165,7 +166,9 @@ def _flagged_sql(name: str) -> str:
     )
 
 
-def _violations_sql(name: str) -> str:
+def _violations_sql(name: str, parent_keys=None) -> str:
+    """Every (line_no, rule) of a feed; ``parent_keys(parent)`` is the SQL of a parent's usable keys."""
+    parent_keys = parent_keys or (lambda parent: f"SELECT line_no FROM f_{parent} WHERE NOT skipped")
     spec = AIRLINE[name]
     feed = {f.name for f in FEEDS[name].fields}
     parts = []
@@ -189,7 +192,7 @@ def _violations_sql(name: str) -> str:
         if fk.parent in FEEDS:
             parts.append(
                 f"SELECT line_no, 'foreign_key:{fk.column}' FROM {base} WHERE NOT skipped AND {fk.column} IS NOT NULL "
-                f"AND {fk.column} NOT IN (SELECT line_no FROM f_{fk.parent} WHERE NOT skipped)"
+                f"AND {fk.column} NOT IN ({parent_keys(fk.parent)})"
             )
     return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, * FROM ({p})" for p in parts)
 
