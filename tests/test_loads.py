@@ -1,9 +1,12 @@
 """All-or-nothing loads, reruns and resumes on small clean feeds built here."""
 
+import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from airlock.plans import checks
 from airlock.plans.airline import AIRLINE, FEEDS
 from airlock.sources.dataset import Dataset
 
@@ -94,3 +97,15 @@ def test_rerun_without_reset_skips_stored_keys_and_continues_counters(spark, loc
     assert got["aircrafts"] == (3, 3, 0, False)
     assert got["seats"] == (4, 4, 0, False)
     assert got["passengers"] == (3, 3, 0, False)
+
+
+def test_default_now_is_one_instant_per_batch(spark, sf001):
+    before = dt.datetime.now(dt.timezone.utc).replace(microsecond=0) - dt.timedelta(seconds=1)
+    df = checks.default_now(spark, sf001)
+    stats = df.agg(F.count_distinct("booking_date"), F.min("booking_date"), F.count("*")).first()
+    after = dt.datetime.now(dt.timezone.utc) + dt.timedelta(seconds=1)
+    assert stats[0] == 1 and stats[2] == spark.read.parquet(f"{sf001}/bookings.parquet").count()
+    assert before <= stats[1].replace(tzinfo=dt.timezone.utc) <= after
+    fixed = dt.datetime(2026, 5, 1, 12, 30, tzinfo=dt.timezone.utc)
+    injected = checks.default_now(spark, sf001, now=fixed).select("booking_date").distinct().collect()
+    assert [r[0].replace(tzinfo=dt.timezone.utc) for r in injected] == [fixed]
