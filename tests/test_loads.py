@@ -109,3 +109,13 @@ def test_default_now_is_one_instant_per_batch(spark, sf001):
     fixed = dt.datetime(2026, 5, 1, 12, 30, tzinfo=dt.timezone.utc)
     injected = checks.default_now(spark, sf001, now=fixed).select("booking_date").distinct().collect()
     assert [r[0].replace(tzinfo=dt.timezone.utc) for r in injected] == [fixed]
+
+
+def test_every_copy_of_a_resent_line_takes_a_position(spark, location):
+    # Made-up scans: line 3 is delivered three times, identical each time.
+    rows = [(1, 11, 1), (2, 12, 2), (3, 13, 3), (3, 13, 3), (3, 13, 3), (4, 14, 4), (5, 15, 5)]
+    ds = Dataset.reset(spark, AIRLINE, location)
+    result = ds.insert("boarding_passes", spark.createDataFrame(rows, FEEDS["boarding_passes"]))
+    assert (result.offered, result.skipped, result.stored, result.refused) == (7, 2, 5, False)
+    stored = sorted((r["pass_id"], r["ticket_id"]) for r in ds.read("boarding_passes").collect())
+    assert stored == [(1, 11), (2, 12), (3, 13), (6, 14), (7, 15)]

@@ -75,6 +75,17 @@ def test_number_rows_matches_sorting_when_order_has_gaps(spark):
     assert got == {o: i + 5 for i, o in enumerate(sorted(orders))}
 
 
+def test_number_rows_spreads_a_line_resent_for_a_third_of_the_rows(spark):
+    # Made-up feed: line 50 arrives 700 times, identical each time; other lines once or twice.
+    rows = [(o, f"v{o}") for o in range(1, 1001) if o != 50] + [(o, f"v{o}") for o in range(1, 400, 7)]
+    rows += [(50, "v50")] * 700
+    df = spark.createDataFrame(rows, "o long, v string").repartition(8)
+    out = number_rows(df, "o", start=1, rows_per_bucket=64).df.collect()
+    got = sorted((r["_pos"], r["o"], r["v"]) for r in out)
+    assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
+    assert [(o, v) for _, o, v in got] == sorted(rows)
+
+
 def test_with_key_refuses_a_supplied_identity_key(spark):
     df = spark.createDataFrame([(1, 10)], "line_no long, passenger_id int")
     with pytest.raises(ValueError):
