@@ -3,7 +3,7 @@
 References join the parent's ``line_no`` (every parent feed has unique line
 numbers, so a lookup never multiplies rows).  Times are read as instants the
 way the loader converts them, fares are rounded half away from zero to cents,
-and other values are used as given.  These are facts the reference schema
+and other values are used as given.  These are facts the airline schema
 allows but does not check (double-booked seats, fares that do not add up,
 overlapping trips), or plain summaries for downstream reporting.
 
@@ -187,6 +187,32 @@ def daily_departures_by_status(spark: SparkSession, feed_dir: str) -> DataFrame:
     return trips.groupBy(F.to_date(F.col("departure")).alias("day"), "status").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def route_punctuality(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per route: trips with a final status as written, how many ended Delayed or Cancelled, and the share.
+
+    Final statuses are Arrived, Departed, Delayed and Cancelled, spelled
+    exactly (other spellings break the status rule and are not counted).
+    Trips are counted per route before the route's number is looked up.
+    """
+    feeds = AirlineFeeds(spark, feed_dir)
+    final = ("Arrived", "Departed", "Delayed", "Cancelled")
+    per_route = (
+        feeds.raw("flight_instances")
+        .where(F.col("flight_id").isNotNull() & F.col("status").isin(*final))
+        .groupBy("flight_id")
+        .agg(
+            F.count(F.lit(1)).alias("final_trips"),
+            F.count(F.when(F.col("status") == "Delayed", 1)).alias("delayed"),
+            F.count(F.when(F.col("status") == "Cancelled", 1)).alias("cancelled"),
+        )
+    )
+    routes = _parent(feeds.raw("flights"), "r", "flight_number")
+    return per_route.join(routes, F.col("flight_id") == F.col("r_line"), "inner").select(
+        "flight_id", "flight_number", "final_trips", "delayed", "cancelled",
+        ((F.col("delayed") + F.col("cancelled")) / F.col("final_trips")).alias("disrupted_share"),
+    )
+
+
 def passenger_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per passenger line: bookings, their tickets, booked amount, first and last booking."""
     feeds = AirlineFeeds(spark, feed_dir)
@@ -533,3 +559,12 @@ duty AS (SELECT DISTINCT c.employee_id, c.instance_id, t.dep, t.arr FROM flight_
 SELECT a.employee_id, a.instance_id AS instance_a, b.instance_id AS instance_b
 FROM duty a JOIN duty b ON a.employee_id = b.employee_id AND a.instance_id < b.instance_id
 WHERE a.dep < b.arr AND b.dep < a.arr"""
+
+ROUTE_PUNCTUALITY_SQL = """
+SELECT fi.flight_id, f.flight_number, count(*) AS final_trips,
+       count(*) FILTER (WHERE fi.status = 'Delayed') AS delayed,
+       count(*) FILTER (WHERE fi.status = 'Cancelled') AS cancelled,
+       (count(*) FILTER (WHERE fi.status IN ('Delayed', 'Cancelled')))::DOUBLE / count(*) AS disrupted_share
+FROM flight_instances fi JOIN flights f ON f.line_no = fi.flight_id
+WHERE fi.status IN ('Arrived', 'Departed', 'Delayed', 'Cancelled')
+GROUP BY fi.flight_id, f.flight_number"""
