@@ -8,6 +8,8 @@ import random
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,3 +168,25 @@ def test_first_per_key_stream_survives_a_restart(spark):
     first_per_key_stream(spark, flat, schema, ["passport"], sink, ckpt)
     got = sorted((r["line_no"], r["passport"]) for r in spark.read.schema(schema).parquet(sink).collect())
     assert got == [(1, "A"), (2, "B"), (4, None), (6, "C"), (7, None), (9, "D")]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lines=st.lists(st.tuples(st.integers(1, 60), st.sampled_from(["a", "b", "c", None])), min_size=1, max_size=80),
+    parts=st.integers(1, 7),
+)
+def test_skip_and_number_match_a_row_by_row_model(spark, lines, parts):
+    # Made-up batches: line numbers may repeat (as identical copies) and keys repeat or are null.
+    by_line = {}
+    for n, key in lines:
+        by_line.setdefault(n, key)
+    rows = [(n, by_line[n]) for n, _ in lines]
+    df = spark.createDataFrame(rows, "n long, k string").repartition(parts)
+    numbered = number_rows(df, "n", rows_per_bucket=5).df
+    got = sorted((r["_pos"], r["n"], r["k"], r["_skipped"]) for r in flag_skipped(numbered, ["k"], "_pos").collect())
+    seen, expected = set(), []
+    for pos, (n, k) in enumerate(sorted(rows, key=lambda r: r[0]), start=1):
+        expected.append((pos, n, k, k is not None and k in seen))
+        if k is not None:
+            seen.add(k)
+    assert got == expected
