@@ -69,10 +69,9 @@ def number_rows(
     buckets = max(1, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucket = F.expr(f"(`{order}` - ({lo})) div {width}")
-    totals = sorted(
-        (int(r[0]), int(r[1]))
-        for r in groups.groupBy(bucket.alias("_b")).agg(F.sum("_copies")).collect()
-    )
+    # A bucket's copies add up to its rows, so the totals come from a plain
+    # per-bucket count of the input (combined map-side), not from the groups.
+    totals = sorted((int(r[0]), int(r[1])) for r in df.groupBy(bucket.alias("_b")).count().collect())
     offsets, acc = [], start
     for b, c in totals:
         offsets.append((b, acc))
