@@ -93,6 +93,10 @@ def number_rows(
     few = firsts.where(F.col("_copies") <= chunk).select(
         *cols, positions(F.col("_first"), F.col("_first") + F.col("_copies") - 1)
     )
+    # A row's copies all lie in its bucket, so when no bucket holds more than
+    # a chunk no row can either, and the chunked branch is left out.
+    if max(c for _, c in totals) <= chunk:
+        return Numbered(few, n)
     many = (
         firsts.where(F.col("_copies") > chunk)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk))))
