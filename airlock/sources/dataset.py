@@ -246,7 +246,11 @@ class Dataset:
             }
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            offered, skipped = self._counts(flagged)
+            if target is None and drawn > 0:
+                # Every row drew a key and nothing can be skipped: the counts are known.
+                offered, skipped = drawn, 0
+            else:
+                offered, skipped = self._counts(flagged)
             violations = batch_violations(flagged, spec, rank, stored, parents, report=order).select(
                 F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "rule"
             )
