@@ -422,6 +422,43 @@ def crew_schedule_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def crew_rest_gaps(spark: SparkSession, feed_dir: str, min_rest_hours: int = 10) -> DataFrame:
+    """Duty pairs of one employee where the next trip departs less than ``min_rest_hours`` after an arrival.
+
+    A pair (a, b) is reported when b departs at or after a arrives and before
+    a's arrival plus the minimum rest.  Each rest window is cut into the
+    fixed-width time buckets it touches (width = the rest, so at most two),
+    each departure falls in exactly one bucket, and duties meet only inside
+    (employee, bucket): no employee's duties are ever paired all with all.
+    """
+    feeds = AirlineFeeds(spark, feed_dir)
+    trips = _trips(feeds).where(F.col("arrival") > F.col("departure")).select(
+        F.col("line_no").alias("t_line"), "departure", "arrival"
+    )
+    duties = (
+        feeds.raw("flight_crew").where(F.col("employee_id").isNotNull() & F.col("instance_id").isNotNull())
+        .select("employee_id", "instance_id").dropDuplicates()
+        .join(trips, F.col("instance_id") == F.col("t_line"), "inner")
+        .drop("t_line")
+    )
+    width = F.lit(min_rest_hours * 3600)
+    arr_s, dep_s = F.unix_seconds(F.col("arrival")), F.unix_seconds(F.col("departure"))
+    rests = duties.select(
+        "employee_id", F.col("instance_id").alias("instance_a"), F.col("arrival").alias("_rest_from"),
+        F.explode(F.sequence(F.floor(arr_s / width), F.floor((arr_s + width - 1) / width))).alias("_bucket"),
+    )
+    starts = duties.select(
+        "employee_id", F.col("instance_id").alias("instance_b"), F.col("departure").alias("_next_departure"),
+        F.floor(dep_s / width).alias("_bucket"),
+    )
+    gap = F.unix_seconds(F.col("_next_departure")) - F.unix_seconds(F.col("_rest_from"))
+    return (
+        rests.join(starts, ["employee_id", "_bucket"])
+        .where((F.col("instance_a") != F.col("instance_b")) & (gap >= 0) & (gap < width))
+        .select("employee_id", "instance_a", "instance_b", (gap / 3600.0).alias("rest_hours"))
+    )
+
+
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements over the feeds registered as views under their names;
 # tests compare each query above with its statement.
@@ -568,3 +605,12 @@ SELECT fi.flight_id, f.flight_number, count(*) AS final_trips,
 FROM flight_instances fi JOIN flights f ON f.line_no = fi.flight_id
 WHERE fi.status IN ('Arrived', 'Departed', 'Delayed', 'Cancelled')
 GROUP BY fi.flight_id, f.flight_number"""
+
+CREW_REST_GAPS_SQL = f"""
+WITH trips AS (SELECT line_no, {_DEP} AS dep, {_ARR} AS arr FROM flight_instances fi),
+duty AS (SELECT DISTINCT c.employee_id, c.instance_id, t.dep, t.arr FROM flight_crew c
+         JOIN trips t ON t.line_no = c.instance_id WHERE c.employee_id IS NOT NULL AND t.arr > t.dep)
+SELECT a.employee_id, a.instance_id AS instance_a, b.instance_id AS instance_b,
+       (epoch(b.dep) - epoch(a.arr)) / 3600.0 AS rest_hours
+FROM duty a JOIN duty b ON a.employee_id = b.employee_id AND a.instance_id <> b.instance_id
+WHERE b.dep >= a.arr AND b.dep < a.arr + INTERVAL 10 HOUR"""
