@@ -38,23 +38,21 @@ def exact_copies(
         F.col(id).alias("id"),
         content.alias("content"),
         F.octet_length(content).alias("length"),
+        F.xxhash64(F.substring(content, 1, PREFIX_CHARS)).alias("prefix"),
         *[column.alias(f"carried {name}") for name, column in (carry or {}).items()],
     )
     carried = [c for c in rows.columns if c.startswith("carried ")]
 
     # Lengths that only one row has need no look at the text.
     lengths = rows.groupBy("length").count().where("count > 1").select("length")
-    prefixed = rows.join(lengths, "length", "left_semi").select(
-        "length", F.xxhash64(F.substring("content", 1, PREFIX_CHARS)).alias("prefix")
-    )
+    prefixed = rows.select("length", "prefix").join(lengths, "length", "left_semi")
     slot = F.pmod(F.xxhash64("length", "prefix"), F.lit(SIEVE_SLOTS))
     sieve = (
         prefixed.groupBy("length", "prefix").count().where("count > 1")
         .select(slot.alias("slot")).distinct().withColumn("repeats", F.lit(True))
     )
     hashed = (
-        rows.withColumn("prefix", F.xxhash64(F.substring("content", 1, PREFIX_CHARS)))
-        .withColumn("slot", slot)
+        rows.withColumn("slot", slot)
         .join(F.broadcast(sieve), "slot", "left")
         .select("id", "length", "prefix", *carried, F.when(F.col("repeats"), F.sha2("content", 256)).alias("full"))
     )

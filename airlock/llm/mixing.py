@@ -25,7 +25,7 @@ MOST_REPEATS = 3
 #: Words of a block.  A source is off its target by about half a block.
 BLOCK_WORDS = 50
 #: Words of a shard, about: what one task puts in order at a time.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 
 
 def apportion(weights: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def share(column: Column | str, fraction: float, seed: int) -> Column:
+    """Whether a row is among a given fraction of rows, chosen by a hash: the same on every run."""
+    parts = 1 << 30
+    return F.pmod(F.xxhash64(F.lit(seed), column), F.lit(parts)) < int(fraction * parts)
+
+
+def remainder(column: Column | str, parts: int) -> Column:
+    """The CRC-32 of a value's text, modulo ``parts``: splits rows into fixed folds."""
+    return F.crc32(F.col(column).cast("string") if isinstance(column, str) else column.cast("string")) % parts
