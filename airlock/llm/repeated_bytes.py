@@ -62,12 +62,8 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def has_factor(data: np.ndarray, starts: np.ndarray, length: int, previous: bool = True) -> np.ndarray:
-    """Whether the longest previous factor at each of the ascending ``starts`` has ``length`` bytes or more.
-
-    A previous factor is a string that also begins at an earlier one of the
-    starts; with ``previous`` false, at a later one.
-    """
+def string_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The rank of the ``length`` bytes from each start on, by doubling; equal strings have equal ranks."""
     padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
     keys = np.zeros(len(data) + length, np.uint64)
     for k in range(8):
@@ -78,8 +74,17 @@ def has_factor(data: np.ndarray, starts: np.ndarray, length: int, previous: bool
         step = min(done, length - done)
         pairs = (rank[: len(rank) - step].astype(np.uint64) << np.uint64(32)) | rank[step:].astype(np.uint64)
         rank, done = np.unique(pairs, return_inverse=True)[1], done + step
-    rank = rank[starts]
-    position = np.arange(len(starts)) if previous else -np.arange(len(starts))
+    return rank[starts]
+
+
+def has_factor(rank: np.ndarray, previous: bool = True) -> np.ndarray:
+    """Whether the longest previous factor at each start is as long as the strings ranked, or longer.
+
+    ``rank`` has the ranks of the strings in text order.  A previous factor
+    is a string that also begins at an earlier start; with ``previous``
+    false, at a later one.
+    """
+    position = np.arange(len(rank)) if previous else -np.arange(len(rank))
     suffixes = np.lexsort((position, rank))
     rank, position = rank[suffixes], position[suffixes]
     before = nearest_smaller(position)
@@ -87,7 +92,7 @@ def has_factor(data: np.ndarray, starts: np.ndarray, length: int, previous: bool
     found = (before >= 0) & (rank[before] == rank)
     known = after < len(position)
     found[known] |= rank[after[known]] == rank[known]
-    result = np.zeros(len(starts), bool)
+    result = np.zeros(len(rank), bool)
     result[suffixes] = found
     return result
 
@@ -178,9 +183,10 @@ def without_repeated_bytes(
         owner = np.repeat(np.arange(len(parts)), counts)
         offset = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
         data = np.frombuffer(b"".join(parts), np.uint8)
-        repeated = has_factor(data, ends[owner] + offset, length)
+        rank = string_ranks(data, ends[owner] + offset, length)
+        repeated = has_factor(rank)
         if not keep_first:
-            repeated |= has_factor(data, ends[owner] + offset, length, previous=False)
+            repeated |= has_factor(rank, previous=False)
         # A run ends where its stretch does.
         spread = np.zeros(len(owner) + len(parts), bool)
         spread[np.arange(len(owner)) + owner] = repeated
