@@ -75,6 +75,7 @@ def batch_violations(
     stored: DataFrame | None = None,
     parents: dict[str, DataFrame] | None = None,
     report: str | None = None,
+    fresh_keys: bool = True,
 ) -> DataFrame:
     """Every ``(report, rule)`` a conformed, skip-flagged batch breaks.
 
@@ -88,7 +89,7 @@ def batch_violations(
     report = report or order
     parts = [row_violations(flagged, report)]
     unskipped = flagged.where(~F.col("_skipped"))
-    for key in table.checked_keys():
+    for key in table.checked_keys(fresh_keys):
         if all(k in flagged.columns for k in key):
             parts.append(key_violations(unskipped, key, order, stored, report=report).drop("_first"))
     for fk in table.foreign_keys:

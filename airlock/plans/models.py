@@ -130,8 +130,8 @@ def delay_risk_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-NO_SHOW_FEATURES = ["lead_years", "log_fare", "route", "airframe", "dep_hour", "dep_weekday"]
-NO_SHOW_NUMERIC = ["lead_years", "log_fare"]
+NO_SHOW_FEATURES = ["log_lead", "log_fare", "route", "airframe", "dep_hour", "dep_weekday"]
+NO_SHOW_NUMERIC = ["log_lead", "log_fare"]
 
 
 def ticket_features(feeds: AirlineFeeds) -> DataFrame:
@@ -152,7 +152,7 @@ def ticket_features(feeds: AirlineFeeds) -> DataFrame:
         .join(bookings, F.col("booking_id") == F.col("_booking"), "left")
         .select(
             "line_no", "booking_id", "instance_id", "state", "route", "airframe", "dep_hour", "dep_weekday",
-            F.coalesce(F.greatest(F.least(lead, F.lit(400.0)), F.lit(-30.0)) / 365.0, F.lit(0.0)).alias("lead_years"),
+            F.coalesce(F.signum(lead) * F.log1p(F.abs(lead)) / 6.0, F.lit(0.0)).alias("log_lead"),
             F.coalesce(F.log1p(F.greatest(F.col("fare").cast("double"), F.lit(0.0))), F.lit(0.0)).alias("log_fare"),
         )
     )
@@ -182,5 +182,5 @@ def no_show_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     model = fit_no_show(no_show_training_rows(feeds))
     future = ticket_features(feeds).where(F.col("state").isin(*UPCOMING))
     return _risk(model, future, "no_show_risk").select(
-        "line_no", "booking_id", "instance_id", "lead_years", "log_fare", "no_show_risk"
+        "line_no", "booking_id", "instance_id", "log_lead", "log_fare", "no_show_risk"
     )

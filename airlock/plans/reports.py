@@ -184,7 +184,9 @@ def instance_load_factor(spark: SparkSession, feed_dir: str) -> DataFrame:
 def daily_departures_by_status(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Trips per UTC departure day and status as written."""
     trips = _trips(AirlineFeeds(spark, feed_dir)).where(F.col("departure").isNotNull())
-    return trips.groupBy(F.to_date(F.col("departure")).alias("day"), "status").agg(F.count(F.lit(1)).alias("trips"))
+    # Counted from the epoch, so the session's time zone has no say.
+    day = F.date_add(F.to_date(F.lit("1970-01-01")), F.floor(F.unix_seconds("departure") / 86400).cast("int"))
+    return trips.groupBy(day.alias("day"), "status").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def route_punctuality(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -441,21 +443,21 @@ def crew_rest_gaps(spark: SparkSession, feed_dir: str, min_rest_hours: int = 10)
         .join(trips, F.col("instance_id") == F.col("t_line"), "inner")
         .drop("t_line")
     )
-    width = F.lit(min_rest_hours * 3600)
-    arr_s, dep_s = F.unix_seconds(F.col("arrival")), F.unix_seconds(F.col("departure"))
+    width = F.lit(min_rest_hours * 3_600_000_000)
+    arrival_us, departure_us = F.unix_micros(F.col("arrival")), F.unix_micros(F.col("departure"))
     rests = duties.select(
         "employee_id", F.col("instance_id").alias("instance_a"), F.col("arrival").alias("_rest_from"),
-        F.explode(F.sequence(F.floor(arr_s / width), F.floor((arr_s + width - 1) / width))).alias("_bucket"),
+        F.explode(F.sequence(F.floor(arrival_us / width), F.floor((arrival_us + width - 1) / width))).alias("_bucket"),
     )
     starts = duties.select(
         "employee_id", F.col("instance_id").alias("instance_b"), F.col("departure").alias("_next_departure"),
-        F.floor(dep_s / width).alias("_bucket"),
+        F.floor(departure_us / width).alias("_bucket"),
     )
-    gap = F.unix_seconds(F.col("_next_departure")) - F.unix_seconds(F.col("_rest_from"))
+    gap = F.unix_micros(F.col("_next_departure")) - F.unix_micros(F.col("_rest_from"))
     return (
         rests.join(starts, ["employee_id", "_bucket"])
         .where((F.col("instance_a") != F.col("instance_b")) & (gap >= 0) & (gap < width))
-        .select("employee_id", "instance_a", "instance_b", (gap / 3600.0).alias("rest_hours"))
+        .select("employee_id", "instance_a", "instance_b", (gap / 3.6e9).alias("rest_hours"))
     )
 
 

@@ -8,13 +8,12 @@ Layout below the dataset's location::
         _journal/<seq>.json        one entry per finished batch: counts, keys drawn
         _outcomes/, _quarantine/   per-line outcomes of quarantining loads
 
-A batch's rows land in a folder of their own that is written once and never
-overwritten, and the journal row is written after it.  The journal is the key
-counter (the next key of a table is one past the keys earlier accepted
-batches drew) and the record of finished work, so a load that stopped can
-resume: a batch whose folder is committed but whose journal row is missing
-is recognised and not appended twice.  Stored rows are read with
-``_load < seq``, so a batch never sees its own rows.
+A batch first claims a number that no batch had before, finished or not.  Its
+rows land in folders of that number, and its journal entry is written last.
+Only folders with a journal entry are read, so what a stopped batch left
+behind is never seen, and the same batch can simply be inserted again.  The
+journal is also the key counter: the next key of a table is one past the keys
+earlier accepted batches drew.
 
 Reset starts a new generation and never deletes files: old generations stay
 where they are until their owner removes them.
@@ -23,6 +22,7 @@ where they are until their owner removes them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 from dataclasses import dataclass
@@ -38,6 +38,8 @@ from airlock.operators.keys import with_key
 from airlock.operators.validate import batch_violations
 from airlock.spec import Model, Table
 
+#: Run name of journal entries that only draw keys.
+KEYS_ONLY = "keys"
 VIOLATION_SCHEMA = "table_name string, line_no bigint, rule string"
 REPORT_SCHEMA = "table_name string, offered bigint, skipped bigint, stored bigint, refused boolean"
 
@@ -114,7 +116,8 @@ class Dataset:
         self.spark = spark
         self.model = model
         self.location = location.rstrip("/")
-        self.name = name or model.name
+        # Datasets of one model can share a session, so the catalog name depends on the place.
+        self.name = f"{name or model.name}_{hashlib.sha256(self.location.encode()).hexdigest()[:10]}"
         gens = [g for g in list_dirs(spark, self.location) if g.startswith("gen=")]
         self.generation = generation or (gens[-1] if gens else None)
         if self.generation is None:
@@ -157,22 +160,37 @@ class Dataset:
         )
 
     # ---------------------------------------------------------------- reading
-    def read(self, table: str, before: int | None = None) -> DataFrame:
-        """Stored rows of ``table`` (target columns), optionally of batches before ``before``."""
+    def _claim(self) -> int:
+        """Take the next batch number; a number claimed by a batch that stopped is not used again."""
+        fs, p = _fs(self.spark, f"{self.root}/_journal")
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        seq = 1 + max((int(n.split(".")[0]) for n in names if n.split(".")[0].isdigit()), default=-1)
+        _write_text(self.spark, f"{self.root}/_journal/{seq:08d}.claim", "")
+        return seq
+
+    def _finished(self, table: str | None = None) -> list[int]:
+        """Numbers of the finished batches, of one table or all."""
+        return [j["seq"] for j in self.journal() if table in (None, j["table_name"])]
+
+    @staticmethod
+    def _loaded(journal: list[dict]) -> set[str]:
+        """Tables that a batch was inserted into; keys drawn by themselves don't count."""
+        return {j["table_name"] for j in journal if j["run"] != KEYS_ONLY}
+
+    def read(self, table: str) -> DataFrame:
+        """Stored rows of ``table`` (target columns), of finished batches."""
         spec = self.model[table]
         schema = T.StructType([*spec.schema.fields, T.StructField("_load", T.LongType())])
         path = self.table_path(table)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], spec.schema)
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        if before is not None:
-            df = df.where(F.col("_load") < before)
-        return df.select(*spec.names)
+        return df.where(F.col("_load").isin(self._finished(table))).select(*spec.names)
 
-    def keys(self, table: str, before: int | None = None) -> DataFrame:
+    def keys(self, table: str) -> DataFrame:
         """Primary key values of the stored rows (single-column keys)."""
         spec = self.model[table]
-        return self.read(table, before).select(F.col(spec.primary_key[0]).cast("bigint").alias("key"))
+        return self.read(table).select(F.col(spec.primary_key[0]).cast("bigint").alias("key"))
 
     def journal(self) -> list[dict]:
         """Finished batches in order.  Each entry is one small JSON file, read on the driver."""
@@ -222,7 +240,7 @@ class Dataset:
         """
         spec = self.model[table]
         journal = self.journal()
-        seq = len(journal)
+        seq = self._claim()
         self.ensure_table(spec)
         conformed = conform(feed, spec, order, now)
         gen = spec.generated_key
@@ -234,13 +252,13 @@ class Dataset:
                 rank = order
         else:
             batch, drawn, rank = conformed, 0, order
-        stored = self.read(table, before=seq)
+        stored = self.read(table)
         target = spec.conflict_target()
         flagged = flag_skipped(batch, target, rank, stored if target else None)
         if parents is None:
-            loaded = {j["table_name"] for j in journal}
+            loaded = self._loaded(journal)
             parents = {
-                fk.column: self.keys(fk.parent, before=seq)
+                fk.column: self.keys(fk.parent)
                 for fk in spec.foreign_keys
                 if fk.parent in loaded
             }
@@ -251,24 +269,24 @@ class Dataset:
                 offered, skipped = drawn, 0
             else:
                 offered, skipped = self._counts(flagged)
-            violations = batch_violations(flagged, spec, rank, stored, parents, report=order).select(
+            supplied = gen is not None and drawn == 0
+            fresh = not supplied and not any(j.get("supplied") for j in journal if j["table_name"] == table)
+            violations = batch_violations(flagged, spec, rank, stored, parents, report=order, fresh_keys=fresh).select(
                 F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "rule"
             )
-            vpath = f"{self.root}/_violations/_load={seq}"
-            if not committed(self.spark, vpath):
-                (violations if unique_order else violations.distinct()).write.mode("append").parquet(vpath)
+            (violations if unique_order else violations.distinct()).write.parquet(f"{self.root}/_violations/_load={seq}")
             refused = not self.violations(seq).isEmpty()
             dpath = f"{self.table_path(table)}/_load={seq}"
-            if not refused and not committed(self.spark, dpath):
-                flagged.where(~F.col("_skipped")).select(*spec.names).write.mode("append").parquet(dpath)
+            if not refused:
+                flagged.where(~F.col("_skipped")).select(*spec.names).write.parquet(dpath)
         finally:
             flagged.unpersist()
-        if not refused:
-            self.spark.sql(f"ALTER TABLE `{self.name}`.`{table}` ADD IF NOT EXISTS PARTITION (`_load`={seq})")
         result = LoadResult(
             table, offered, skipped, 0 if refused else offered - skipped, refused, seq, self.violations(seq)
         )
-        self._record(result, run, start + (0 if refused else drawn))
+        self._record(result, run, start + (0 if refused else drawn), supplied and not refused)
+        if not refused:
+            self._publish(table, seq)
         if refused and raise_on_refusal:
             raise BatchRefused(result)
         return result
@@ -278,13 +296,18 @@ class Dataset:
         r = flagged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_skipped"), 1)).alias("s")).first()
         return int(r["n"]), int(r["s"])
 
-    def _record(self, r: LoadResult, run: str, key_next: int) -> None:
+    def _publish(self, table: str, seq: int) -> None:
+        """Show a finished batch's rows in the catalog table."""
+        self.spark.sql(
+            f"ALTER TABLE `{self.name}`.`{table}` ADD IF NOT EXISTS PARTITION (`_load`={seq}) "
+            f"LOCATION '{self.table_path(table)}/_load={seq}'"
+        )
+
+    def _record(self, r: LoadResult, run: str, key_next: int, supplied: bool = False) -> None:
         """Append the batch's journal entry: written beside its name, then renamed into place."""
         entry = {"seq": r.seq, "run": run, "table_name": r.table_name, "offered": r.offered, "skipped": r.skipped,
-                 "stored": r.stored, "refused": r.refused, "key_next": key_next}
-        final = f"{self.root}/_journal/{r.seq:08d}.json"
-        if not path_exists(self.spark, final):
-            _write_text(self.spark, final, json.dumps(entry))
+                 "stored": r.stored, "refused": r.refused, "key_next": key_next, "supplied": supplied}
+        _write_text(self.spark, f"{self.root}/_journal/{r.seq:08d}.json", json.dumps(entry))
         self._journal = None
 
     # ------------------------------------------------------------ G3, G4
@@ -303,7 +326,7 @@ class Dataset:
         journal = self.journal()
         begin = self.next_key(table, journal) if start is None else start
         numbered = with_key(df, gen.name, order, begin, gen.kind == "identity", unique_order)
-        self._record(LoadResult(table, numbered.rows, 0, 0, False, len(journal)), "keys", begin + numbered.rows)
+        self._record(LoadResult(table, numbered.rows, 0, 0, False, self._claim()), KEYS_ONLY, begin + numbered.rows)
         return numbered.df
 
     # ------------------------------------------------------------ quarantine
@@ -324,34 +347,31 @@ class Dataset:
         conflict key an earlier such row (or a stored row) holds is skipped;
         (3) an unskipped row repeating another unique key of an earlier
         unskipped row or a stored row, or referencing no stored parent key,
-        is quarantined with every such reason.  The rest is appended, keyed in
-        input order.  Identical copies of a line (``repeated_lines``) count
+        is quarantined with every such reason.  The rest is appended, keyed by
+        line number, which is how rows of other feeds refer to it.  Identical copies of a line (``repeated_lines``) count
         once.  Outcomes go to ``_outcomes``, quarantined rows with their
         reasons and raw content to ``_quarantine``.
         """
         spec = self.model[table]
         journal = self.journal()
-        seq = len(journal)
+        seq = self._claim()
         self.ensure_table(spec)
         lines = feed.dropDuplicates([order]) if repeated_lines else feed
         raw_cols = [c for c in lines.columns if c != order]
         raw = lines.select(order, F.to_json(F.struct(*raw_cols)).alias("_line"))
         conformed = conform(lines, spec, order, now)
         gen = spec.generated_key
-        start = self.next_key(table, journal)
-        rank, drawn, batch = order, 0, conformed
-        if gen is not None:
-            numbered = with_key(conformed, gen.name, order, start, gen.kind == "identity", unique_order=True)
-            batch, drawn = numbered.df, numbered.rows
-            rank = gen.name if drawn else order
-        stored = self.read(table, before=seq)
+        rank, batch = order, conformed
+        if gen is not None and gen.name not in conformed.columns:
+            batch = conformed.withColumn(gen.name, F.col(order).cast(spec.schema[gen.name].dataType))
+        stored = self.read(table)
         if parents is None:
-            loaded = {j["table_name"] for j in journal}
-            parents = {fk.column: self.keys(fk.parent, before=seq) for fk in spec.foreign_keys if fk.parent in loaded}
+            loaded = self._loaded(journal)
+            parents = {fk.column: self.keys(fk.parent) for fk in spec.foreign_keys if fk.parent in loaded}
         valid = batch.where(F.size(RULES) == 0)
         target = spec.conflict_target()
         key_cols = self._key_columns(spec)
-        state = self.key_state(table, before=seq)
+        state = self.key_state(table)
         earlier_valid = stored.select(*key_cols).unionByName(state.select(*key_cols))
         earlier_kept = stored.select(*key_cols).unionByName(state.where(~F.col("_skipped")).select(*key_cols))
         flagged = flag_skipped(valid, target, rank, earlier_valid if target else None)
@@ -378,31 +398,29 @@ class Dataset:
         every = every.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             opath = f"{self.root}/_outcomes/_load={seq}"
-            if not committed(self.spark, opath):
-                every.select(
-                    F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "outcome", "reasons"
-                ).write.mode("append").parquet(opath)
+            every.select(
+                F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "outcome", "reasons"
+            ).write.parquet(opath)
             kpath = f"{self.root}/_keystate/{table}/_load={seq}"
-            if key_cols and not committed(self.spark, kpath):
+            if key_cols:
                 every.where(F.col("_valid")).select(
                     *key_cols, (F.col("outcome") == "skipped").alias("_skipped")
-                ).write.mode("append").parquet(kpath)
+                ).write.parquet(kpath)
             qpath = f"{self.root}/_quarantine/_load={seq}"
-            if not committed(self.spark, qpath):
-                every.where(F.col("outcome") == "quarantined").join(raw, order).select(
-                    F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "reasons", "_line"
-                ).write.mode("append").parquet(qpath)
+            every.where(F.col("outcome") == "quarantined").join(raw, order).select(
+                F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "reasons", "_line"
+            ).write.parquet(qpath)
             dpath = f"{self.table_path(table)}/_load={seq}"
-            if not committed(self.spark, dpath):
-                every.where(F.col("outcome") == "stored").select(*spec.names).write.mode("append").parquet(dpath)
+            every.where(F.col("outcome") == "stored").select(*spec.names).write.parquet(dpath)
             counts = self.outcomes(seq).groupBy("outcome").count().collect()
         finally:
             every.unpersist()
-        self.spark.sql(f"ALTER TABLE `{self.name}`.`{table}` ADD IF NOT EXISTS PARTITION (`_load`={seq})")
         n = {r["outcome"]: int(r["count"]) for r in counts}
         offered = sum(n.values())
         result = LoadResult(table, offered, n.get("skipped", 0), n.get("stored", 0), False, seq)
-        self._record(result, run, start + drawn)
+        last = lines.agg(F.max(order)).first()[0] if gen is not None else None
+        self._record(result, run, max(self.next_key(table, journal), int(last or 0) + 1))
+        self._publish(table, seq)
         return result
 
     @staticmethod
@@ -412,7 +430,7 @@ class Dataset:
             cols |= set(k)
         return [c for c in spec.names if c in cols]
 
-    def key_state(self, table: str, before: int | None = None) -> DataFrame:
+    def key_state(self, table: str) -> DataFrame:
         """Key values of the valid lines earlier quarantining batches judged, with their skip flag.
 
         A later batch skips a line whose conflict key any earlier valid line
@@ -427,9 +445,7 @@ class Dataset:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], T.StructType(fields))
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        if before is not None:
-            df = df.where(F.col("_load") < before)
-        return df.drop("_load")
+        return df.where(F.col("_load").isin(self._finished(table))).drop("_load")
 
     def outcomes(self, seq: int | None = None) -> DataFrame:
         """Per-line outcomes of quarantining loads (one batch, or all)."""
@@ -438,8 +454,7 @@ class Dataset:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema).drop("_load")
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        if seq is not None:
-            df = df.where(F.col("_load") == seq)
+        df = df.where(F.col("_load").isin(self._finished() if seq is None else [seq]))
         return df.drop("_load")
 
     def load_valid(

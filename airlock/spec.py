@@ -128,14 +128,18 @@ class Table:
             raise ValueError(f"{self.name}: conflict target {self.on_conflict} is not a declared key")
         return target
 
-    def checked_keys(self) -> tuple[tuple[str, ...], ...]:
-        """Keys tested for repeats on unskipped rows: all but the target and the fresh key."""
+    def checked_keys(self, fresh: bool = True) -> tuple[tuple[str, ...], ...]:
+        """Keys tested for repeats on unskipped rows: all but the conflict target.
+
+        A generated key is left out while it is ``fresh``: drawn for every
+        row, into a table that holds no supplied keys.
+        """
         target = self.conflict_target()
         gen = self.generated_key
         out = []
         for k in self.keys:
             k = self.ordered(k)
-            if k == target or (gen is not None and k == (gen.name,)):
+            if k == target or (fresh and gen is not None and k == (gen.name,)):
                 continue
             out.append(k)
         return tuple(out)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airlock.plans import checks
 from airlock.plans.airline import AIRLINE, FEEDS
 from airlock.sources.dataset import Dataset
+from airlock.streaming import jobs
 
 # Made-up feeds: a fleet of two models, three airframes (one resent tail
 # number), four seats (one resent seat) and three passengers (one resent passport).
@@ -17,9 +18,9 @@ ROWS = {
     "aircrafts": [(1, 1, "UP-B3701"), (2, 2, "UP-A3201"), (3, 1, "UP-B3701")],
     "seats": [(1, 1, "1A", "Business"), (2, 1, "1B", "Economy"), (3, 2, "1A", "Economy"), (4, 1, "1A", "Economy")],
     "passengers": [
-        (1, "Aigerim", "Sadykova", "N12345678", "a.sadykova@example.com"),
-        (2, "Timur", "Bekov", "N87654321", "t.bekov@example.com"),
-        (3, "Aigerim", "Sadykova", "N12345678", "aigerim@example.com"),
+        (1, "Aigerim", "Sadykova", "M40718256", "a.sadykova@example.com"),
+        (2, "Timur", "Bekov", "M59320174", "t.bekov@example.com"),
+        (3, "Aigerim", "Sadykova", "M40718256", "aigerim@example.com"),
     ],
 }
 
@@ -53,7 +54,7 @@ def test_clean_feeds_are_stored_with_keys_in_input_order(spark, location):
     tables = _tables(ds)
     assert [r[0] for r in tables["aircrafts"]] == [1, 2]
     assert [(r[0], r[2]) for r in tables["seats"]] == [(1, "1A"), (2, "1B"), (3, "1A")]
-    assert [r[3] for r in tables["passengers"]] == ["N12345678", "N87654321"]
+    assert [r[3] for r in tables["passengers"]] == ["M40718256", "M59320174"]
 
 
 def test_one_bad_line_refuses_its_batch_and_orphans_the_children(spark, location):
@@ -119,3 +120,63 @@ def test_every_copy_of_a_resent_line_takes_a_position(spark, location):
     assert (result.offered, result.skipped, result.stored, result.refused) == (7, 2, 5, False)
     stored = sorted((r["pass_id"], r["ticket_id"]) for r in ds.read("boarding_passes").collect())
     assert stored == [(1, 11), (2, 12), (3, 13), (6, 14), (7, 15)]
+
+
+MODELS = FEEDS["aircraft_models"]
+
+
+def test_a_stopped_batch_leaves_nothing_behind(spark, location, monkeypatch):
+    # Made-up models; the first insert stops after its rows are written.
+    ds = Dataset.reset(spark, AIRLINE, location)
+    bad = spark.createDataFrame([(1, "Arrow", "A1", 0)], MODELS)
+    good = spark.createDataFrame([(1, "Arrow", "A1", 90)], MODELS)
+    other = spark.createDataFrame([(1, "Bolt", "B1", 80), (2, "Bolt", "B2", 70)], MODELS)
+    for stopped in (bad, good):
+        with monkeypatch.context() as patch:
+            patch.setattr(Dataset, "_record", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+            with pytest.raises(KeyboardInterrupt):
+                ds.insert("aircraft_models", stopped)
+        assert Dataset(spark, AIRLINE, location).read("aircraft_models").count() == 0
+    ds = Dataset(spark, AIRLINE, location)
+    result = ds.insert("aircraft_models", other)
+    assert (result.offered, result.stored, result.refused) == (2, 2, False)
+    assert sorted(r.model_name for r in ds.read("aircraft_models").collect()) == ["B1", "B2"]
+    assert spark.table(f"{ds.name}.aircraft_models").count() == 2
+
+
+def test_datasets_of_one_model_have_catalog_tables_of_their_own(spark, location):
+    first = Dataset.reset(spark, AIRLINE, f"{location}/one")
+    first.insert("aircraft_models", spark.createDataFrame([(1, "Arrow", "A1", 90)], MODELS))
+    second = Dataset.reset(spark, AIRLINE, f"{location}/two")
+    assert spark.table(f"{first.name}.aircraft_models").count() == 1
+    assert spark.table(f"{second.name}.aircraft_models").count() == 0
+
+
+def test_supplied_keys_may_not_repeat(spark, location):
+    # Made-up roles with keys of their own.
+    ds = Dataset.reset(spark, AIRLINE, location)
+    schema = "line_no long, role_id int, role_name string"
+    twice = spark.createDataFrame([(1, 2, "Pilot"), (2, 2, "Steward")], schema)
+    assert ds.insert("roles", twice).refused
+    assert not ds.insert("roles", spark.createDataFrame([(1, 1, "Pilot")], schema)).refused
+    drawn = spark.createDataFrame([(1, "Steward")], "line_no long, role_name string")
+    assert ds.insert("roles", drawn).refused
+
+
+def test_quarantining_load_keys_rows_by_line_number(spark, location):
+    # Made-up feeds; the models' second line is missing.
+    ds = Dataset.reset(spark, AIRLINE, location)
+    ds.insert_valid("aircraft_models", spark.createDataFrame([(1, "Arrow", "A1", 90), (3, "Bolt", "B1", 80)], MODELS))
+    result = ds.insert_valid("aircrafts", spark.createDataFrame([(1, 3, "UP-1")], FEEDS["aircrafts"]))
+    assert result.stored == 1 and sorted(r[0] for r in ds.read("aircraft_models").collect()) == [1, 3]
+
+
+def test_a_booking_a_year_late_counts_in_its_hour(spark, location):
+    # Made-up bookings; the second file is a year behind the first.
+    times = [dt.datetime(2027, 5, 1, 10, 5), dt.datetime(2026, 5, 1, 10, 5), dt.datetime(2027, 5, 1, 10, 50)]
+    for i, at in enumerate(times):
+        rows = spark.createDataFrame([(i, 1, at, "2.50")], FEEDS["bookings"])
+        rows.coalesce(1).write.mode("append").parquet(f"{location}/landing")
+    jobs.hourly_bookings_stream(spark, f"{location}/landing", FEEDS["bookings"], f"{location}/sums", f"{location}/state")
+    got = {r.hour_start.year: (r.bookings, str(r.amount)) for r in jobs.hourly_totals(spark, f"{location}/sums").collect()}
+    assert got == {2027: (2, "5.00"), 2026: (1, "2.50")}
