@@ -45,13 +45,13 @@ def test_no_show_model_learns_a_planted_lead_time_effect(spark):
     # Made-up tickets: bookings made within a week of departure never show up.
     rows = spark.range(4000).select(
         "id", F.col("id").alias("line_no"),
-        (_noise("id", 1, 100).cast("double") / 100.0).alias("lead_years"),
+        (_noise("id", 1, 100).cast("double") / 100.0).alias("log_lead"),
         F.lit(5.0).alias("log_fare"),
         _noise("id", 2, 30).alias("route"),
         _noise("id", 3, 11).alias("airframe"),
         _noise("id", 4, 24).alias("dep_hour"),
         _noise("id", 5, 7).alias("dep_weekday"),
-    ).withColumn("label", (F.col("lead_years") < 0.02).cast("double"))
+    ).withColumn("label", (F.col("log_lead") < 0.02).cast("double"))
     train, held = rows.where(F.col("id") % 5 != 0), rows.where(F.col("id") % 5 == 0)
     scored = models.fit_no_show(train).transform(held)
     assert BinaryClassificationEvaluator(labelCol="label").evaluate(scored) > 0.8
