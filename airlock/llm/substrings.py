@@ -6,6 +6,12 @@ twice its length and counted again, until the length asked for is reached or
 nothing is left.  On the first level a document sends one window for several
 overlapping ones: of the short windows within each longer one, that with the
 smallest hash.  Equal long windows choose equal short ones, so none is missed.
+
+Before the first level, texts are cut into runs of windows at places that the
+words themselves set.  A run that an earlier document has as a whole is settled:
+its words go, and its windows stay out of all levels.  The earliest document
+with a window always keeps it open, so the other windows still find it.  Copies
+and common passages thus cost a row for each run, not for each window.
 """
 
 from __future__ import annotations
@@ -30,6 +36,8 @@ from airlock.llm.textbytes import (
 )
 
 SHORTEST_LEVEL = 8
+#: Windows in a run, on average.
+RUN_WINDOWS = 24
 
 
 def levels(length: int) -> list[int]:
@@ -58,16 +66,70 @@ def _within(row: np.ndarray, length: int) -> np.ndarray:
     return row[:n] == row[length - 1 :]
 
 
-def _first_level(batches: Iterator[pa.RecordBatch], lengths: list[int]) -> Iterator[pa.RecordBatch]:
-    short, long = lengths[0], lengths[min(1, len(lengths) - 1)]
+def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows: the hash of their words, and their place as ``_span``."""
     for batch in batches:
         for first, _, data, bounds in blocks(batch.column(1)):
             hashes, row = _word_hashes(data, bounds)
-            if len(hashes) < long:
+            at = np.flatnonzero(_within(row, length))
+            if not len(at):
+                continue
+            new = _windows(hashes, length)[at] % np.uint64(RUN_WINDOWS) == 0
+            new[0] = True
+            new[1:] |= row[at[1:]] != row[at[:-1]]
+            begins = np.flatnonzero(new)
+            count = np.diff(begins, append=len(at))
+            at = at[begins]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(span_hashes(hashes, at, at + count + length - 1).view(np.int64)),
+                    batch.column(0).take(pa.array(first + row[at])),
+                    pa.array(_span(at - np.searchsorted(row, row[at]), count)),
+                ],
+                ["hash", "id", "span"],
+            )
+
+
+def _span(position: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    """The first window and the number of windows, in one integer."""
+    return position.astype(np.int64) << 32 | count
+
+
+def _covered(spans: np.ndarray, begin: np.ndarray | int, size: int, more: int = 0) -> np.ndarray:
+    """Which of ``size`` places the spans cover, each with ``more`` places after it."""
+    steps = np.zeros(size + 1, np.int64)
+    at = begin + (spans >> 32)
+    np.add.at(steps, at, 1)
+    np.subtract.at(steps, at + (spans & 0xFFFFFFFF) + more, 1)
+    return np.cumsum(steps)[:-1] > 0
+
+
+def _listed(column: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values in lists ``first`` to ``last``, and the number of the list of each."""
+    lists = column.slice(first, last - first)
+    sizes = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))
+    return np.asarray(lists.flatten()), np.repeat(np.arange(last - first), sizes)
+
+
+def _open(row: np.ndarray, spans: np.ndarray, owner: np.ndarray, length: int, part: int) -> np.ndarray:
+    """Whether the ``part`` words from each word on lie in a window that no run settled."""
+    left = _within(row, length)
+    left &= ~_covered(spans, np.searchsorted(row, owner), len(left))
+    before = np.concatenate([[0], np.cumsum(left)])
+    at = np.arange(len(row) - part + 1)
+    return before[np.minimum(at + 1, len(left))] > before[np.maximum(at - (length - part), 0).clip(max=len(left))]
+
+
+def _first_level(batches: Iterator[pa.RecordBatch], lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    short, long = lengths[:2]
+    for batch in batches:
+        for first, last, data, bounds in blocks(batch.column(1)):
+            hashes, row = _word_hashes(data, bounds)
+            if len(hashes) < lengths[-1]:
                 continue
             chosen = window_minima(_windows(hashes, short), long - short + 1)
-            inside = _within(row, long)
-            chosen, row = chosen[inside], row[: len(inside)][inside]
+            wanted = _open(row, *_listed(batch.column(2), first, last), lengths[-1], long)
+            chosen, row = chosen[wanted], row[: len(wanted)][wanted]
             new = np.ones(len(chosen), bool)
             new[1:] = (chosen[1:] != chosen[:-1]) | (row[1:] != row[:-1])
             ids = batch.column(0).take(pa.array(first + row[new]))
@@ -80,46 +142,42 @@ def _extended(
     """Windows of one level, in texts that come with what repeated on the level below."""
     short, long = lengths[level - 1], lengths[level]
     for batch in batches:
-        batch = batch.filter(pc.is_valid(batch.column(2)))
+        batch = batch.filter(pc.is_valid(batch.column(3)))
         for first, last, data, bounds in blocks(batch.column(1)):
             hashes, row = _word_hashes(data, bounds)
-            if len(hashes) < long:
+            if len(hashes) < lengths[-1]:
                 continue
-            lists = batch.column(2).slice(first, last - first)
-            known = np.asarray(lists.flatten()).view(np.uint64)
-            known_row = np.repeat(np.arange(last - first), np.asarray(pc.list_value_length(lists)))
-            inside = _within(row, long)
+            known, known_row = _listed(batch.column(3), first, last)
+            known = known.view(np.uint64)
+            wanted = _open(row, *_listed(batch.column(2), first, last), lengths[-1], long)
             shorter = _windows(hashes, short)
             if level == 1:
                 shorter = window_minima(shorter, long - short + 1)
             own = row[: len(shorter)].astype(np.uint64)
             hit = np.isin(mixed(shorter + own), mixed(known + known_row.astype(np.uint64)))
             if level > 1:
-                hit = hit[: len(inside)] & hit[long - short :]
-            at = np.flatnonzero(hit & inside)
-            position = at - np.searchsorted(row, row[at])
+                hit = hit[: len(wanted)] & hit[long - short :]
+            at = np.flatnonzero(hit & wanted)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(span_hashes(hashes, at, at + long).view(np.int64)),
                     batch.column(0).take(pa.array(first + row[at])),
-                    pa.array(position.astype(np.int32)),
+                    pa.array(_span(at - np.searchsorted(row, row[at]), 1)),
                 ],
-                ["hash", "id", "position"],
+                ["hash", "id", "span"],
             )
 
 
 def _without(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         total, removed, kept = [], [], []
-        for text, found in zip(batch.column(1), batch.column(2), strict=True):
+        for text, *found in zip(*batch.columns[1:], strict=True):
             text = text.as_buffer().to_pybytes().split() if text.is_valid else []
             total.append(len(text))
-            if found.is_valid:
-                steps = np.zeros(len(text) + 1, np.int64)
-                at = np.unique(np.asarray(found.values))
-                steps[at] += 1
-                np.subtract.at(steps, at + length, 1)
-                text = list(compress(text, np.cumsum(steps)[:-1] == 0))
+            spans = [np.asarray(part.values) for part in found if part.is_valid]
+            if spans:
+                gone = _covered(np.concatenate(spans), 0, len(text), length - 1)
+                text = list(compress(text, ~gone))
             removed.append(total[-1] - len(text))
             kept.append(b" ".join(text))
         yield pa.RecordBatch.from_arrays(
@@ -148,20 +206,23 @@ def without_repeated_sequences(
     id_type = texts.schema["id"].dataType.simpleString()
     lengths = levels(length)
 
-    found = texts.where("id is not null").mapInArrow(
+    runs = texts.where("id is not null").mapInArrow(
+        lambda batches: _runs(batches, length), f"hash long, id {id_type}, span long"
+    )
+    # Left joins throughout, also where texts without a match are of no use:
+    # so all levels share one shuffle of the texts.
+    texts = texts.join(_later(runs, "settled"), "id", "left")
+    found = texts.mapInArrow(
         lambda batches: _first_level(batches, lengths), f"hash long, id {id_type}"
     )
     for level in range(1, len(lengths)):
         known = _shared(found).groupBy("id").agg(F.collect_set("hash").alias("known"))
-        # Left joins throughout, also where texts without a match are of no
-        # use: so all levels share one shuffle of the texts.
         found = texts.join(known, "id", "left").mapInArrow(
             lambda batches, level=level: _extended(batches, lengths, level),
-            f"hash long, id {id_type}, position int",
+            f"hash long, id {id_type}, span long",
         )
-    later = _shared(found).where("id > first").groupBy("id").agg(F.collect_list("position").alias("at"))
     return (
-        texts.join(later, "id", "left")
+        texts.join(_later(found, "found"), "id", "left")
         .mapInArrow(
             lambda batches: _without(batches, length),
             f"id {id_type}, n_words long, n_removed long, kept binary",
@@ -181,6 +242,11 @@ def _shared(found: DataFrame) -> DataFrame:
     return found.join(owners, "hash")
 
 
+def _later(found: DataFrame, name: str) -> DataFrame:
+    """For each id, the spans whose hash a smaller id has too."""
+    return _shared(found).where("id > first").groupBy("id").agg(F.collect_list("span").alias(name))
+
+
 def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 13-word sequences of earlier ones."""
     left = without_repeated_sequences(table(spark, folder, "documents"))
