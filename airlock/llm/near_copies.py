@@ -1,16 +1,16 @@
 """Near-duplicate texts: a join on the Jaccard similarity of word shingles.
 
-Candidates come from keys that two similar sets are bound to share.  Small
-sets enumerate subsets: the pairs among their first few shingles in hash
-order.  Large sets would need too many of these.  They go to inverted lists
-instead, keyed by blocks: the hash range is cut into more blocks than similar
-sets can have different shingles, so some block is the same in both.  Blocks
-rather than single shingles keep a passage that many texts share from making
-them all candidates.  The size that parts small from large is where the
-subsets begin to cost more.
-
-Candidates form clusters, and within a cluster sets are compared by scanning
-the inverted lists of their shingles.  Equal sets count as one throughout.
+Similar sets are bound to share some of their first shingles, in any order
+that all sets follow.  Shingles that no other text has come first here, so few
+sets share any.  Small sets enumerate subsets, the pairs among their first
+shingles, which tell texts apart better than single shingles.  Large sets would
+need too many of these and go to inverted lists of their first shingles.  The
+size that parts small from large is where the subsets begin to cost more.
+
+Each list is first compared with one of its sets, which joins most of a group of
+copies.  After that only sets of different groups are compared.  Parity
+sketches rule most pairs out before any text is moved.  Equal sets count as one
+throughout.
 """
 
 from __future__ import annotations
@@ -26,14 +26,21 @@ from airlock.llm.links import components
 from airlock.llm.tables import table
 from airlock.llm.textbytes import LOWER, blocks, byte_values, mixed, span_hashes, words
 
-#: How much more a block key costs than a subset key, as fewer shingles tell blocks apart.
-BLOCK_COST = 2.5
-#: Sizes from one of these powers to the next share a number of blocks.
-CLASS_RATIO = 1.5
-#: Blocks beyond those that could differ, as a block may be empty.
-SPARE_BLOCKS = 2
-#: Shingles that are compared in one group; larger clusters are cut into parts, and all pairs of parts compared.
-PART_SHINGLES = 1_000_000
+#: How much more an inverted list costs than a subset, as single shingles are shared more often.
+LIST_COST = 2.5
+#: Shingles are counted if their hash is in this part of the range, as a multiple of the part that sets are compared by.
+COUNTED = 2
+#: Numbers of texts from which on a shingle moves further back in the order.
+LEVELS = (2, 32, 1024)
+#: Bits, as a power of two, that note for each level which shingles reached it.  They are sent to all tasks.
+#: Shingles that share a bit only change the order.
+LEVEL_BITS = 25
+#: Comparisons of each list with one of its sets before all others.
+PIVOT_ROUNDS = 2
+#: Slots of the sieve that picks the texts to compare; it is broadcast.
+SIEVE_SLOTS = 1 << 20
+#: Pairs of texts that are compared at a time.
+PAIRS_AT_ONCE = 128
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,86 +61,83 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
     return row[new], found[new]
 
 
+class Order:
+    """The order of shingles: those of one text only, those not counted, then by level."""
+
+    def __init__(self, percent: int, levels: np.ndarray | None = None):
+        self.counted = np.uint64(min(1.0, COUNTED * (100 - percent) / 100) * (2**64 - 2**12))
+        self.levels = levels
+
+    def places(self, found: np.ndarray) -> np.ndarray:
+        slot = found & np.uint64((1 << LEVEL_BITS) - 1)
+        word, bit = (slot >> np.uint64(6)).astype(np.int64), slot & np.uint64(63)
+        place = np.zeros(len(found), np.uint8)
+        for level in self.levels:
+            place += (level[word] >> bit & np.uint64(1)).astype(np.uint8)
+        return np.where(found < self.counted, place + (place > 0), 1)
+
+
 class Keys:
     """The keys of sets, for a least similarity in percent."""
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.classes = [1]
-        while self.classes[-1] < 2**40:
-            self.classes.append(max(self.classes[-1] + 1, int(self.classes[-1] * CLASS_RATIO)))
-        self.classes = np.array(self.classes)
         self.small = 2
-        while self.subsets(self.small + 1) <= BLOCK_COST * self.block_count(self.class_of(self.small + 1)):
+        while self.subsets(self.small + 1) <= LIST_COST * self.first(self.small + 1):
             self.small += 1
 
-    def first(self, size: int) -> int:
-        """Shingles, from the smallest hash on, among which a similar set has two as well."""
-        return size - -(-self.percent * size // 100) + 2
+    def first(self, size: np.ndarray | int) -> np.ndarray | int:
+        """Shingles, from the first in order on, among which a similar set has one as well."""
+        return size - -(-self.percent * size // 100) + 1
 
     def subsets(self, size: int) -> int:
-        return self.first(size) * (self.first(size) - 1) // 2
-
-    def class_of(self, size: int) -> int:
-        return int(np.searchsorted(self.classes, size, "right")) - 1
+        """Pairs among one shingle more, as a similar set has two of these."""
+        return self.first(size) * (self.first(size) + 1) // 2
+
+    def of(self, row: np.ndarray, found: np.ndarray, places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Set number and key, given set number, hash and place of the shingles of ``n`` sets."""
+        order = np.lexsort((found, places, row))
+        row, found = row[order], found[order]
+        size = np.bincount(row, minlength=n)
+        cuts = np.cumsum(size) - size
+        large = 100 * size > self.percent * self.small
+        listed = large[row] & (np.arange(len(row)) - cuts[row] < self.first(size)[row])
+        rows, keys = [row[listed]], [found[listed]]
+        for i in np.flatnonzero((size >= 2) & (size <= self.small)):
+            head = found[cuts[i] : cuts[i] + min(size[i], self.first(size[i]) + 1)]
+            a, b = np.triu_indices(len(head), 1)
+            low, high = np.minimum(head[a], head[b]), np.maximum(head[a], head[b])
+            keys.append(mixed(low * np.uint64(3) + mixed(high)))
+            rows.append(np.full(len(a), i))
+        return np.concatenate(rows), np.concatenate(keys)
 
-    def block_count(self, kind: int) -> int:
-        """One block more than shingles can differ if the smaller set is of this class, and some spare."""
-        largest = int(self.classes[kind + 1]) - 1
-        return largest * (100 - self.percent) // self.percent + 1 + SPARE_BLOCKS
 
-    def of(self, found: np.ndarray) -> np.ndarray:
-        """The keys of one set, given its shingles' hashes in order."""
-        size, keys = len(found), []
-        if 2 <= size <= self.small:
-            head = found[: self.first(size)]
-            a, b = np.triu_indices(len(head), 1)
-            keys.append(mixed(head[a] * np.uint64(3) + mixed(head[b])))
-        if 100 * size > self.percent * self.small:
-            own = self.class_of(size)
-            kinds = [own]
-            if own and -(-self.percent * size // 100) < self.classes[own]:
-                kinds.append(own - 1)
-            for kind in kinds:
-                n = self.block_count(kind)
-                block = (found >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
-                begins = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-                sums = np.add.reduceat(mixed(found), begins)
-                keys.append(mixed(sums + mixed(block[begins] + np.uint64(kind << 40))))
-        return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-
-
-def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For blocks of texts: first and last row, all shingles, where each text's begin, and a hash of each set."""
+def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For blocks of texts: first and last row, row and hash of all shingles, where each text's begin, and a hash of each set."""
     for first, last, data, bounds in blocks(column):
         row, found = shingles(data, bounds, size)
         cuts = np.searchsorted(row, np.arange(last - first + 1))
-        yield first, last, found, cuts, span_hashes(mixed(found), cuts[:-1], cuts[1:])
-
-
-def _linked(sets: list[np.ndarray], part: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets, none that only closes a ring.  Of two parts, only sets of different ones are compared."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    lists, begins = owner[np.argsort(place, kind="stable")], np.cumsum(count) - count
-    cuts = np.cumsum(sizes) - sizes
-    root, links = np.arange(len(sets)), []
-    across = part.min() != part.max()
-    for i in range(len(sets) - 1):
-        own = place[cuts[i] : cuts[i] + sizes[i]]
-        n = count[own]
-        at = np.repeat(begins[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        shared = np.bincount(lists[at], minlength=len(sets))
-        similar = 100 * shared >= percent * (sizes + sizes[i] - shared)
-        similar[: i + 1] = False
-        if across:
-            similar &= part != part[i]
-        for j in np.flatnonzero(similar & (root != root[i])):
-            if root[j] != root[i]:
-                links.append((i, int(j)))
-                root[root == root[j]] = root[i]
-    return links
+        yield first, last, row, found, cuts, span_hashes(mixed(found), cuts[:-1], cuts[1:])
+
+
+def sketch(found: np.ndarray) -> bytes:
+    """For each of some slots, at least one a shingle, whether an odd number of shingles falls in it."""
+    slots = 1 << max(6, (len(found) - 1).bit_length())
+    odd = np.bincount((found >> np.uint64(32)).astype(np.int64) & (slots - 1), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: bytes, n_a: int, b: bytes, n_b: int, percent: int) -> bool:
+    """False only if two sets, given by sketch and size, can't be similar: each slot that differs is a shingle that differs."""
+    if 100 * min(n_a, n_b) < percent * max(n_a, n_b):
+        return False
+    x, y = (a, b) if len(a) <= len(b) else (b, a)
+    short, long, bits = int.from_bytes(x, "little"), int.from_bytes(y, "little"), 8 * len(y)
+    while bits > 8 * len(x):
+        bits //= 2
+        long = (long ^ long >> bits) & ((1 << bits) - 1)
+    shared = -(-percent * (n_a + n_b) // (100 + percent))
+    return (short ^ long).bit_count() <= n_a + n_b - 2 * shared
 
 
 def near_copies(
@@ -147,78 +151,43 @@ def near_copies(
     group.  A text of fewer words is one shingle as a whole.  Null and blank
     texts are linked with nothing, and neither are rows with a null id.
     Repeated rows are equal texts like others.
-
-    Above the size where subsets end, a link is missed if all blocks that two
-    texts have in common are empty; the chance is below one in a million for
-    texts at the very edge of similarity, and vanishes with their length.
     """
     if not 50 < percent < 100:
         raise ValueError("percent must be between 50 and 100")
-    keys = Keys(percent)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
+    known = rows.where("id is not null")
 
-    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, _, cuts, node in _sets(batch.column(1), size):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(node.view(np.int64)), pa.array(np.diff(cuts))],
-                    ["id", "node", "n"],
-                )
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, found, cuts, node in _sets(batch.column(0), size):
-                own = [keys.of(found[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            for first, last, _, found, cuts, node in _sets(batch.column(1), size):
+                sketches = [sketch(found[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate(own).view(np.int64)),
-                        pa.array(np.repeat(node.view(np.int64), [len(k) for k in own])),
+                        batch.column(0).slice(first, last - first),
+                        pa.array(node.view(np.int64)), pa.array(np.diff(cuts)), pa.array(sketches, pa.binary()),
                     ],
-                    ["key", "node"],
+                    ["id", "node", "n", "sketch"],
                 )
 
-    members = rows.mapInArrow(sized, f"id {id_type}, node long, n long").checkpoint()
-    found = rows.where("id is not null").select("text").mapInArrow(keyed, "key long, node long")
-    owners = found.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").drop("z")
-    candidates = found.join(owners, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    clusters = components(candidates)
-
-    one_each = (
-        members.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n"))
-        .join(clusters, "node")
-    )
-    parts = one_each.groupBy("label").agg(F.ceil(F.sum("n") / PART_SHINGLES).alias("parts"))
-    # A set of part i takes part in the comparisons of i with every part.
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    tasks = one_each.join(parts, "label").select(
-        "id", "node", "label", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    )
-    tasks = tasks.select(
-        "id", "node", "label", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    members = rows.mapInArrow(described, f"id {id_type}, node long, n long, sketch binary").checkpoint()
+    lists = _lists(known, size, percent)
+    nodes = (
+        members.where("id is not null").join(lists.select("node").distinct(), "node", "left_semi")
+        .groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
     )
 
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, found, cuts, _ in _sets(batch.column(0), size):
-                own = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(found.view(np.int64)))
-                others = [c.slice(first, last - first) for c in batch.columns[1:]]
-                yield pa.RecordBatch.from_arrays([*others, own], [*batch.schema.names[1:], "found"])
-
-    def compared(group: pa.Table) -> pa.Table:
-        node = group["node"].to_numpy()
-        sets = [s.values.to_numpy(zero_copy_only=False) for s in group["found"]]
-        links = np.array(_linked(sets, group["part"].to_numpy(), percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": node[links[:, 0]], "b": node[links[:, 1]]})
-
-    links = (
-        rows.join(tasks, "id").select("text", "node", "label", "part", "low", "high")
-        .dropDuplicates(["node", "low", "high"])
-        .mapInArrow(with_sets, "node long, label long, part long, low long, high long, found array<long>")
-        .groupBy("label", "low", "high").applyInArrow(compared, "a long, b long")
-    )
-    labels = components(links)
-    linked = members.where("id is not null and n > 0").join(labels, "node", "left")
+    links = None
+    labels = nodes.select("node", F.col("node").alias("label"))
+    for turn in range(PIVOT_ROUNDS + 1):
+        labelled = lists.join(labels, "node")
+        candidates = _with_pivots(labelled, turn) if turn < PIVOT_ROUNDS else _across(labelled)
+        found = _similar(candidates, nodes, known, size, percent)
+        links = found if links is None else links.union(found)
+        groups = components(links)
+        labels = nodes.join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+    linked = members.where("id is not null and n > 0").join(groups, "node", "left")
     linked = linked.select("id", F.coalesce("label", "node").alias("label"), "n")
     smallest = linked.groupBy("label").agg(F.min("id").alias("component_id"))
     alone = members.where("id is null or n = 0").select("id", F.col("n").alias("n_shingles"), F.col("id").alias("component_id"))
@@ -228,6 +197,116 @@ def near_copies(
     )
 
 
+def _levels(rows: DataFrame, size: int, percent: int) -> np.ndarray:
+    """For each level, one bit for each slot of shingles: whether one of them is in so many texts."""
+    counted = Order(percent).counted
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, _, found, _, _ in _sets(batch.column(0), size):
+                yield pa.RecordBatch.from_arrays([pa.array(found[found < counted].view(np.int64))], ["shingle"])
+
+    counts = rows.select("text").mapInArrow(hashes, "shingle long").groupBy("shingle").count().where(f"count >= {LEVELS[0]}")
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    word = F.expr(f"shiftright(shingle & {(1 << LEVEL_BITS) - 1}L, 6)")
+    found = (
+        counts.groupBy(word.alias("word"))
+        .agg(*[F.bit_or(F.when(F.col("count") >= n, bit).otherwise(F.lit(0).cast("long"))).alias(f"from {n}") for n in LEVELS])
+        .toArrow()
+    )
+    levels = np.zeros((len(LEVELS), 1 << LEVEL_BITS - 6), np.uint64)
+    for level, column in zip(levels, found.columns[1:], strict=True):
+        level[found["word"].to_numpy()] = column.to_numpy().view(np.uint64)
+    return levels
+
+
+def _lists(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The sets, as ``node``, of every ``key`` that different sets have."""
+    keys, order = Keys(percent), Order(percent, _levels(rows, size, percent))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, row, found, _, node in _sets(batch.column(0), size):
+                owner, own = keys.of(row, found, order.places(found), last - first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.view(np.int64)), pa.array(node.view(np.int64)[owner])], ["key", "node"]
+                )
+
+    found = rows.select("text").mapInArrow(keyed, "key long, node long").checkpoint()
+    shared = found.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("key")
+    return found.join(shared, "key").distinct().checkpoint()
+
+
+def _with_pivots(lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs of one set of each list with the sets of other groups in it."""
+    pivot = F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn)))
+    pivots = lists.groupBy("key").agg(pivot.alias("pivot"))
+    return _pairs(lists.join(pivots, "key").where("label <> pivot.label"), "pivot.node")
+
+
+def _across(lists: DataFrame) -> DataFrame:
+    """All pairs of sets that share a list but no group, found from the sets outside each list's largest group."""
+    groups = lists.groupBy("key", "label").count().groupBy("key")
+    largest = groups.agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    outside = lists.join(largest, "key").where("label <> largest")
+    outside = outside.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
+    return _pairs(lists.join(outside, "key").where("label <> other_label"), "other")
+
+
+def _pairs(found: DataFrame, other: str) -> DataFrame:
+    return found.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct()
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a``-``b`` whose sets are similar."""
+
+    def sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[c].to_pylist() for c in ("sketch_a", "n_a", "sketch_b", "n_b")]
+            keep = [may_be_similar(*pair, percent) for pair in zip(*columns, strict=True)]
+            yield batch.select(["a", "b", "id_a", "id_b"]).filter(pa.array(keep, pa.bool_()))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, _, _, _, node in _sets(batch.column(0), size):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node.view(np.int64)), batch.column(0).slice(first, last - first)], ["node", "text"]
+                )
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), PAIRS_AT_ONCE):
+                part = batch.slice(start, PAIRS_AT_ONCE)
+                sides = [
+                    [found[a:b] for _, _, _, found, cuts, _ in _sets(part[c], size) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                    for c in ("text_a", "text_b")
+                ]
+                keep = []
+                for x, y in zip(*sides, strict=True):
+                    shared = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def side(of: DataFrame, name: str) -> DataFrame:
+        return of.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in of.columns])
+
+    likely = (
+        pairs.join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
+        .mapInArrow(sifted, "a long, b long, id_a {0}, id_b {0}".format(nodes.schema["id"].dataType.simpleString()))
+        .checkpoint()
+    )
+    slot = F.pmod(F.xxhash64("id"), F.lit(SIEVE_SLOTS)).alias("slot")
+    wanted = likely.select(F.explode(F.array("id_a", "id_b")).alias("id")).select(slot).distinct()
+    contents = (
+        rows.withColumn("slot", slot).join(F.broadcast(wanted), "slot", "left_semi").select("text")
+        .mapInArrow(texts, "node long, text string").dropDuplicates(["node"])
+    )
+    return (
+        likely.select("a", "b").join(side(contents, "a"), "a").join(side(contents, "b"), "b")
+        .mapInArrow(compared, "a long, b long").checkpoint()
+    )
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
     return near_copies(table(spark, folder, "documents"), size=4, percent=85)
