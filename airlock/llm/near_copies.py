@@ -37,6 +37,8 @@ LEVELS = (2, 32, 1024)
 LEVEL_BITS = 25
 #: Comparisons of each list with one of its sets before all others.
 PIVOT_ROUNDS = 2
+#: Columns of 64 slots each of a sketch of fixed size, which rules out pairs while lists are joined.
+SLOTS = [f"slots_{i}" for i in range(8)]
 #: Slots of the sieve that picks the texts to compare; it is broadcast.
 SIEVE_SLOTS = 1 << 20
 #: Pairs of texts that are compared at a time.
@@ -127,6 +129,14 @@ def sketch(found: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def fixed_sketches(row: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
+    """The same for ``n`` sets at once and a fixed number of slots: a line for each column of ``SLOTS``."""
+    slots = 64 * len(SLOTS)
+    at = row * slots + ((found >> np.uint64(32)).astype(np.int64) & (slots - 1))
+    odd = (np.bincount(at, minlength=n * slots) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64).reshape(n, len(SLOTS)).T
+
+
 def may_be_similar(a: bytes, n_a: int, b: bytes, n_b: int, percent: int) -> bool:
     """False only if two sets, given by sketch and size, can't be similar: each slot that differs is a shingle that differs."""
     if 100 * min(n_a, n_b) < percent * max(n_a, n_b):
@@ -160,29 +170,32 @@ def near_copies(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, _, found, cuts, node in _sets(batch.column(1), size):
+            for first, last, row, found, cuts, node in _sets(batch.column(1), size):
+                fixed = fixed_sketches(row, found, last - first)
                 sketches = [sketch(found[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, last - first),
                         pa.array(node.view(np.int64)), pa.array(np.diff(cuts)), pa.array(sketches, pa.binary()),
+                        *[pa.array(np.ascontiguousarray(column)) for column in fixed],
                     ],
-                    ["id", "node", "n", "sketch"],
+                    ["id", "node", "n", "sketch", *SLOTS],
                 )
 
-    members = rows.mapInArrow(described, f"id {id_type}, node long, n long, sketch binary").checkpoint()
+    schema = ", ".join([f"id {id_type}, node long, n long, sketch binary", *[f"{c} long" for c in SLOTS]])
+    members = rows.mapInArrow(described, schema).checkpoint()
     lists = _lists(known, size, percent)
     nodes = (
         members.where("id is not null").join(lists.select("node").distinct(), "node", "left_semi")
-        .groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
+        .groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "sketch", *SLOTS)]).checkpoint()
     )
 
     links = None
     labels = nodes.select("node", F.col("node").alias("label"))
     for turn in range(PIVOT_ROUNDS + 1):
         labelled = lists.join(labels, "node")
-        candidates = _with_pivots(labelled, turn) if turn < PIVOT_ROUNDS else _across(labelled)
-        found = _similar(candidates, nodes, known, size, percent)
+        candidates = _with_pivots(labelled, turn) if turn < PIVOT_ROUNDS else _across(labelled, nodes, percent)
+        found = _similar(candidates, nodes.drop(*SLOTS), known, size, percent)
         links = found if links is None else links.union(found)
         groups = components(links)
         labels = nodes.join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
@@ -244,13 +257,23 @@ def _with_pivots(lists: DataFrame, turn: int) -> DataFrame:
     return _pairs(lists.join(pivots, "key").where("label <> pivot.label"), "pivot.node")
 
 
-def _across(lists: DataFrame) -> DataFrame:
-    """All pairs of sets that share a list but no group, found from the sets outside each list's largest group."""
+def _across(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a list but no group, found from the sets outside each list's largest group.
+
+    Pairs whose sizes or fixed sketches differ too much are left out, which loses no similar pair.
+    """
     groups = lists.groupBy("key", "label").count().groupBy("key")
     largest = groups.agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    outside = lists.join(largest, "key").where("label <> largest")
-    outside = outside.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    return _pairs(lists.join(outside, "key").where("label <> other_label"), "other")
+    several = lists.join(largest, "key").join(nodes.select("node", "n", *SLOTS), "node")
+    outside = several.where("label <> largest").select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "n", *SLOTS)])
+    both = F.col("n") + F.col("other_n")
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SLOTS), F.lit(0))
+    found = several.join(outside, "key").where(
+        (F.col("label") != F.col("other_label"))
+        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+        & ((100 + percent) * differ <= (100 - percent) * both)
+    )
+    return _pairs(found, "other_node")
 
 
 def _pairs(found: DataFrame, other: str) -> DataFrame:
