@@ -6,6 +6,11 @@ end mark.  The next byte's distribution depends on the longest context, up to
 is frequent enough and its next bytes are clearly distributed otherwise than
 after the next shorter context; that shorter one also smooths it.
 
+All contexts that end alike are in one subtree.  The top of the tree, whose
+size is bounded by the bytes in use, is known everywhere.  The subtrees below
+are dealt out: each is grown where its counts come together, and scores the
+byte runs that portions of the texts ask for.
+
 A unigram model of words is scored beside it, for comparison.
 """
 
@@ -20,13 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlock.llm.tables import remainder, table
-from airlock.llm.textbytes import blocks, byte_values, span_hashes, words
+from airlock.llm.textbytes import blocks, byte_values, mixed, span_hashes, words
 
-DEPTH = 5
+#: With the next byte, a context fills one 64-bit number.
+DEPTH = 7
+#: Contexts up to this length are the top of the tree.
+TOP = 3
 END = 0x0A
-#: The least share of all bytes that follow a context with a state.  So the
-#: tree has 1 / LEAST_SHARE states of each depth at most, at any corpus size.
-LEAST_SHARE = 1e-6
+#: How often a context with a state occurs at least, at any corpus size.
+LEAST_COUNT = 8
 #: The least evidence, in nats, that a context's distribution is its own.
 LEAST_DIVERGENCE = 12.0
 #: Weight of the shorter context's distribution, in observations.
@@ -34,8 +41,11 @@ SMOOTHING = 4.0
 #: Words of at least this share of all words are scored where the text is read.
 COMMON_WORD = 2e-6
 BLOCK_BYTES = 1 << 22
+#: Bytes of text that ask the subtrees together.
+PORTION_BYTES = 1 << 25
 
 _BYTE = np.uint64(8)
+_TOP_GRAM = np.uint64((1 << 8 * (TOP + 1)) - 1)
 
 
 def canonical(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -83,7 +93,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (gram false) and of grams (gram true), summed over a few blocks at a time."""
+    """Counts of words (gram false) and of the tree's top (gram true), summed over a few blocks at a time."""
     held: dict[bool, tuple[list, list]] = {False: ([], []), True: ([], [])}
 
     def given(least: int) -> Iterator[pa.RecordBatch]:
@@ -100,7 +110,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for _, _, data, bounds in canonical(batch.column(0)):
-            for gram, found in ((True, grams(data, bounds)), (False, word_hashes(data, bounds)[0])):
+            for gram, found in ((True, grams(data, bounds) & _TOP_GRAM), (False, word_hashes(data, bounds)[0])):
                 key, count = np.unique(found, return_counts=True)
                 held[gram][0].append(key)
                 held[gram][1].append(count)
@@ -139,7 +149,7 @@ class Tree:
         total = np.bincount(own, counts, len(contexts))
         shorter = 10 ** self.log10(edges)
         evidence = np.bincount(own, counts * np.log(counts / total[own] / shorter), len(contexts))
-        kept = evidence >= (LEAST_DIVERGENCE if self.edges else -np.inf)
+        kept = (evidence >= LEAST_DIVERGENCE) & (total >= LEAST_COUNT) if self.edges else np.ones(len(contexts), bool)
         chance = np.log10((counts + SMOOTHING * shorter) / (total[own] + SMOOTHING))
         self.edges.append(edges[kept[own]])
         self.chance.append(chance[kept[own]].astype(np.float32))
@@ -154,25 +164,106 @@ def _places(among: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, among[at] == keys
 
 
-def grown(counted: DataFrame) -> Tree:
-    """The tree for counted grams.  Counts are summed by depth on the executors; only frequent contexts come back."""
-    masks = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(DEPTH + 1)])
+def top(counted: DataFrame) -> Tree:
+    """The top of the tree for counted grams.  Counts are summed by depth on the executors."""
+    masks = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(TOP + 1)])
     edges = (
         counted.select("key", "count", F.explode(masks).alias("at"))
         .groupBy("at.depth", F.col("key").bitwiseAND(F.col("at.mask")).alias("edge"))
         .agg(F.sum("count").alias("count"))
         .withColumn("context", F.shiftright("edge", 8))
     )
-    least = (counted.agg(F.sum("count")).first()[0] or 0) * LEAST_SHARE
-    contexts = edges.groupBy("depth", "context").agg(F.sum("count").alias("all")).where(F.col("all") >= least)
+    contexts = edges.groupBy("depth", "context").agg(F.sum("count").alias("all"))
+    contexts = contexts.where((F.col("all") >= LEAST_COUNT) | (F.col("depth") == 0))
     rows = edges.join(contexts, ["depth", "context"]).select("depth", "edge", "count").toArrow()
     depth, tree = rows["depth"].to_numpy(), Tree()
     edge, count = rows["edge"].to_numpy().astype(np.uint64), rows["count"].to_numpy()
-    for d in range(DEPTH + 1):
+    for d in range(TOP + 1):
         tree.add(edge[depth == d], count[depth == d])
     return tree
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes first."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * size, "zstd", asbytes=True), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def asked(column: pa.ChunkedArray, subtrees: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams of texts with their counts, those of one group of subtrees together, and where each group begins.
+
+    Within a group they are sorted by the next byte, then by the context from its end.
+    """
+    keys: list[np.ndarray] = []
+    counts: list[np.ndarray] = []
+    for chunk in column.chunks:
+        for _, _, data, bounds in canonical(chunk):
+            key, count = np.unique(grams(data, bounds).byteswap(), return_counts=True)
+            keys.append(key)
+            counts.append(count)
+            if len(keys) > 4:
+                key, count = _tally(keys, counts)
+                keys, counts = [key], [count]
+    key, count = _tally(keys, counts)
+    gram = key.byteswap()
+    group = (mixed((gram & _TOP_GRAM << _BYTE) >> _BYTE) % np.uint64(subtrees)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    return gram[order], count[order], np.searchsorted(group[order], np.arange(subtrees + 1))
+
+
+def gram_scores(portions: DataFrame, tree: Tree, subtrees: int) -> DataFrame:
+    """For each portion of the texts and group of subtrees, the log10 probabilities of its grams, in the order of ``asked``."""
+
+    def ask(group: pa.Table) -> pa.Table:
+        gram, count, begins = asked(group["text"], subtrees)
+        spans = [(k, slice(begins[k], begins[k + 1])) for k in range(subtrees) if begins[k] < begins[k + 1]]
+        portion, trained = group["portion"][0].as_py(), group["trained"][0].as_py()
+        return pa.table(
+            {
+                "subtree": pa.array([k for k, _ in spans], pa.int32()),
+                "portion": pa.array([portion] * len(spans), pa.int64()),
+                "trained": pa.array([trained] * len(spans), pa.bool_()),
+                "grams": pa.array([packed(np.diff(gram[at].byteswap(), prepend=np.uint64(0))) for _, at in spans], pa.binary()),
+                "counts": pa.array([packed(count[at].astype(np.uint32)) if trained else None for _, at in spans], pa.binary()),
+            }
+        )
+
+    def answer(group: pa.Table) -> pa.Table:
+        def read(row: int) -> np.ndarray:
+            return np.cumsum(unpacked(group["grams"][row].as_py(), np.uint64), dtype=np.uint64)
+
+        keys: list[np.ndarray] = []
+        counts: list[np.ndarray] = []
+        for row in range(len(group)):
+            own = group["counts"][row].as_py()
+            key = read(row)
+            keys.append(key)
+            counts.append(np.zeros(len(key), np.int64) if own is None else unpacked(own, np.uint32).astype(np.int64))
+            if sum(map(len, keys[1:])) > max(4_000_000, len(keys[0])):
+                key, count = _tally(keys, counts)
+                keys, counts = [key], [count]
+        key, count = _tally(keys, counts)
+        gram, seen = key.byteswap(), count > 0
+        whole = Tree(*(list(part) for part in (tree.contexts, tree.passed_on, tree.edges, tree.chance)))
+        for depth in range(TOP + 1, DEPTH + 1):
+            whole.add(*_tally([gram[seen] & np.uint64((1 << 8 * (depth + 1)) - 1)], [count[seen]]))
+        score = whole.log10(gram).astype(np.float32)
+        scores = [packed(score[np.searchsorted(key, read(row))]) for row in range(len(group))]
+        return group.select(["portion", "trained", "subtree"]).append_column("scores", pa.array(scores, pa.binary()))
+
+    return (
+        portions.groupBy("portion", "trained")
+        .applyInArrow(ask, "subtree int, portion long, trained boolean, grams binary, counts binary")
+        .groupBy("subtree").applyInArrow(answer, "portion long, trained boolean, subtree int, scores binary")
+    )
+
+
 def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score each row's whole text by a model of the rows for which ``training`` holds.
 
@@ -196,16 +287,26 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
     everything = 0.1 * (distinct + 1) + total
     common_score = np.log10((common_count + 0.1) / everything)
     end_score = float(np.log10((ends + 0.1) / everything))
-    tree = grown(counted.where("gram"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_portions = max(size // PORTION_BYTES + 1, min(2 * docs.sparkSession.sparkContext.defaultParallelism, size // BLOCK_BYTES + 1))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(texts: pa.Table, scores: pa.Table) -> pa.Table:
         """One row with ``own`` per text, and one for each of its words that isn't common."""
-        for batch in batches:
+        asked_gram, _, begins = asked(texts["text"], n_portions)
+        asked_score = np.zeros(len(asked_gram), np.float32)
+        for k, found in zip(scores["subtree"].to_pylist(), scores["scores"], strict=True):
+            asked_score[begins[k] : begins[k + 1]] = unpacked(found.as_py(), np.float32)
+        order = np.argsort(asked_gram)
+        asked_gram, asked_score = asked_gram[order], asked_score[order]
+        return pa.Table.from_batches(rows_of(texts, asked_gram, asked_score))
+
+    def rows_of(texts: pa.Table, asked_gram: np.ndarray, asked_score: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for batch in texts.select(["id", "text"]).to_batches():
             for first, last, data, bounds in canonical(batch.column(1)):
                 n = last - first
                 gram, inverse = np.unique(grams(data, bounds), return_inverse=True)
                 row = np.repeat(np.arange(n), np.diff(bounds))
-                score = np.bincount(row, tree.log10(gram)[inverse], n)
+                score = np.bincount(row, asked_score[np.searchsorted(asked_gram, gram)][inverse], n)
                 key, row = word_hashes(data, bounds)
                 key = key.view(np.int64)
                 at, known = _places(common_key, key)
@@ -231,8 +332,12 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
                     ["id", "rare", "key", "own"],
                 )
 
-    rows = docs.select(F.col(id).alias("id"), text)
-    parts = rows.mapInArrow(
+    rows = docs.select(
+        F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("trained"),
+        F.pmod(F.xxhash64(id, text), F.lit(n_portions)).alias("portion"),
+    )
+    scores = gram_scores(rows, top(counted.where("gram")), n_portions)
+    parts = rows.groupBy("portion", "trained").cogroup(scores.groupBy("portion", "trained")).applyInArrow(
         read,
         f"id {rows.schema['id'].dataType.simpleString()}, rare boolean, key long, "
         "own struct<n_tokens: long, n_known: long, base: double, score: double>",

@@ -150,6 +150,17 @@ def test_scores_of_texts(docs, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_scores_learn_rare_and_long_contexts(spark):
+    """A context seen ten times counts however large the corpus is, and one of six bytes tells more than its last five."""
+    rng = random.Random(3)
+    filler = [(i, sentence(rng, 40_000)) for i in range(80)]
+    planted = [(100, "jjqwxyz1 hhqwxyz2 " * 40 + "ka"), (101, "9876 " * 10)]
+    asked = ["jjqwxyz1", "jjqwxyz2", "hhqwxyz2", "hhqwxyz1", "9876", "9678"]
+    docs = spark.createDataFrame([*filler, *planted, *enumerate(asked, 200)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scored(docs, docs.doc_id < 200).where("doc_id >= 200").collect()}
+    assert all(got[likely] > got[other] + 1 for likely, other in ((200, 201), (202, 203), (204, 205)))
+
+
 def test_toxicity_finds_unseen_texts(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, 40) + (" grumpfel " if i % 4 == 0 else " ") + sentence(rng, 40), int(i % 4 == 0)) for i in range(400)]
