@@ -201,19 +201,21 @@ def wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFr
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [_key(folded(parts(p.as_py())[0])) for p in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.string())], ["host", "tags"])
+            found = [parts(p.as_py()) for p in batch.column(1)]
+            keys = pa.array([_key(folded(tags)) for tags, _ in found], pa.string())
+            places = pa.array([sorted({place for place, _ in texts}) for _, texts in found], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), keys, places], ["host", "tags", "places"])
 
     def inferred(group: pd.DataFrame) -> pd.DataFrame:
         wrapper: list = []
         for tags in group.sort_values(["n", "tags"], ascending=[False, True])["tags"]:
             wrapper = aligned(wrapper, _parsed(tags)) if wrapper else _parsed(tags)
-        places = set().union(*(slots(_parsed(tags)) for tags in group["tags"])) | slots(wrapper)
+        places = set().union(*group["places"])
         return pd.DataFrame({"host": group["host"][:1], "wrapper": _key(wrapper), "places": [sorted(article_slots(places))]})
 
     return (
-        pages.select(F.col(host).alias("host"), page).mapInArrow(sequences, "host string, tags string")
-        .groupBy("host", "tags").agg(F.count("*").alias("n"))
+        pages.select(F.col(host).alias("host"), page).mapInArrow(sequences, "host string, tags string, places array<string>")
+        .groupBy("host", "tags", "places").agg(F.count("*").alias("n"))
         .groupBy("host").applyInPandas(inferred, "host string, wrapper string, places array<string>")
     )
 

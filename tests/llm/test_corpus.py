@@ -201,6 +201,11 @@ def test_main_text(spark):
     assert got == {1: "A & b one two three four five", 2: "A & b one two three four five six", 3: "", 4: "plain"}
 
 
+def test_main_text_in_nested_containers(spark):
+    pages = spark.createDataFrame([(1, "http://a.b/1", "<article><div><div><p>one</p></div></div><p>two</p></article>")], "page_id long, url string, html string")
+    assert [r.text for r in main_text(pages).collect()] == ["one two"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (
