@@ -157,7 +157,7 @@ def slots(wrapper: list) -> set[str]:
 
 
 def article_slots(places: set[str]) -> set[str]:
-    """The slots that hold the article: those in an article or main element if the host has any, but none set apart."""
+    """The slots that hold the article: those in an article or main element if the page has any, but none set apart."""
 
     def apart(place: str) -> bool:
         names = place.split("/")
@@ -175,6 +175,13 @@ def article_slots(places: set[str]) -> set[str]:
     return kept
 
 
+def article(page: str | None) -> list[tuple[str, str]]:
+    """The texts in a page's article slots, each with the containers around it."""
+    texts = parts(page)[1]
+    kept = article_slots({place for place, _ in texts})
+    return [(place, text) for place, text in texts if place in kept]
+
+
 def _key(items: list) -> str:
     return " ".join(f"{i[0]}( {_key(list(i[1:]))} )" if isinstance(i, tuple) else i for i in items)
 
@@ -231,19 +238,17 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", page: str
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[^/?#]*//([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(page).alias("html"), host.alias("host"))
-    places = wrappers(rows).select("host", "places")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for content, kept in zip(batch.column(2), batch.column(3), strict=True):
-                kept = set(kept.as_py() or ())
-                found.append(" ".join(text for place, text in parts(content.as_py())[1] if place in kept))
+            for content in batch.column(2):
+                found.append(" ".join(text for _, text in article(content.as_py())))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.string())], ["id", "url", "text"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     return (
-        rows.join(places, "host", "left").select("id", "url", "html", "places")
+        rows.select("id", "url", "html")
         .mapInArrow(extracted, f"id {id_type}, url string, text string").withColumnRenamed("id", id)
     )
 

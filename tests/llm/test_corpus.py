@@ -206,6 +206,13 @@ def test_main_text_in_nested_containers(spark):
     assert [r.text for r in main_text(pages).collect()] == ["one two"]
 
 
+def test_main_text_of_mixed_layouts(spark):
+    bodies = ["<article>one</article>", "<main>two</main>", "<div>three</div>"]
+    rows = [(i, url, body) for i, (url, body) in enumerate([(u, b) for u in ("http://a.b/", None) for b in bodies])]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(6)] == ["one", "two", "three"] * 2
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (
