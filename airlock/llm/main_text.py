@@ -14,6 +14,7 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -47,6 +48,8 @@ MAIN_TAGS = frozenset(["article", "main"])
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SLOT = "#"
+#: On so many different pages a text stands at least to be part of a host's template.
+LEAST_PAGES = 5
 
 
 def _container(tag: str, attributes: str) -> str:
@@ -227,13 +230,45 @@ def wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFr
     )
 
 
+def _number(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def fixed_texts(pages: DataFrame) -> DataFrame:
+    """One row per ``host`` with a template: the numbers of its ``fixed`` texts.
+
+    These stand in the same place on more than half of the host's pages, and
+    on ``LEAST_PAGES`` at least.  Pages with the same article count once.
+    """
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [article(page.as_py()) for page in batch.column(1)]
+            whole = pa.array([_number(*(text for _, text in found)) for found in texts], pa.int64())
+            each = pa.array([sorted({_number(*one) for one in found}) for found in texts], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), whole, each], ["host", "article", "texts"])
+
+    distinct = (
+        pages.where("host <> ''").select("host", "html").mapInArrow(numbered, "host string, article long, texts array<long>")
+        .groupBy("host", "article").agg(F.first("texts").alias("texts"))
+    )
+    # The number of pages is counted as a text that each of them has.
+    counted = distinct.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "texts")).alias("text")).groupBy("host", "text").count()
+    of_host = counted.where("text is null").select("host", F.col("count").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    return (
+        counted.where(F.col("text").isNotNull() & (F.col("count") >= LEAST_PAGES)).join(of_host, "host")
+        .where(2 * F.col("count") > F.col("pages")).groupBy("host").agg(F.collect_list("text").alias("fixed"))
+    )
+
+
 def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """The article of each page: its blocks in page order, joined by one space.
 
     Left out are menus, page headers, footers, sidebars, notices, adverts,
-    forms, scripts, styles and comments of readers.  Returns the id, ``url``
+    forms, scripts, styles, comments of readers, and texts that most pages of a
+    host have in the same place.  Returns the id, ``url``
     and ``text``, which is empty for null, empty or textless pages.  Pages
-    without a host in their address are taken as one host.  Repeated rows
+    without a host in their address have no template.  Repeated rows
     are returned as often as given.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[^/?#]*//([^/?#]*)", 1), F.lit("")))
@@ -242,13 +277,14 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", page: str
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for content in batch.column(2):
-                found.append(" ".join(text for _, text in article(content.as_py())))
+            for content, fixed in zip(batch.column(2), batch.column(3), strict=True):
+                fixed = set(fixed.as_py() or ())
+                found.append(" ".join(text for place, text in article(content.as_py()) if not fixed or _number(place, text) not in fixed))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.string())], ["id", "url", "text"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     return (
-        rows.select("id", "url", "html")
+        rows.join(fixed_texts(rows), "host", "left").select("id", "url", "html", "fixed")
         .mapInArrow(extracted, f"id {id_type}, url string, text string").withColumnRenamed("id", id)
     )
 

@@ -213,6 +213,15 @@ def test_main_text_of_mixed_layouts(spark):
     assert [got[i] for i in range(6)] == ["one", "two", "three"] * 2
 
 
+def test_main_text_without_texts_of_the_site(spark):
+    page = "<article><p>Join our club today</p><p>{}</p><p>{}</p></article>"
+    rows = [(i, f"http://a.b/{i}", page.format(f"story {i}", "shared" if i < 3 else f"end {i}")) for i in range(8)]
+    rows += [(10 + i, f"http://c.d/{i}", page.format("same story", "same end")) for i in range(8)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(8)] == [f"story {i} {'shared' if i < 3 else f'end {i}'}" for i in range(8)]
+    assert {got[10 + i] for i in range(8)} == {"Join our club today same story same end"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (
