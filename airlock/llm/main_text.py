@@ -1,11 +1,8 @@
-"""The main text of web pages, by wrappers inferred for each host.
-
-A wrapper is a regular expression without unions over a page's tags: tags,
-text slots, repeated groups and optional groups.  It starts as the tag
-sequence of one page of the host.  Each further sequence is aligned with it,
-and where they differ, the difference becomes a repeated or an optional group.
-The finished wrapper says which slots hold the article on this host, and so
-which texts of a page to keep.
+"""The main text of web pages.
+
+The containers around each text of a page say whether it belongs to the
+article.  Texts that most pages of a host have in the same place are its
+template and are left out.
 """
 
 from __future__ import annotations
@@ -13,10 +10,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +42,10 @@ ASIDE_NAMES = frozenset(
 MAIN_TAGS = frozenset(["article", "main"])
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-SLOT = "#"
 #: On so many different pages a text stands at least to be part of a host's template.
 LEAST_PAGES = 5
+#: The pages of a host meet its template in so many parts, so that a large host is spread.
+HOST_PARTS = 64
 
 
 def _container(tag: str, attributes: str) -> str:
@@ -58,13 +54,8 @@ def _container(tag: str, attributes: str) -> str:
     return f"{tag}!" if tag not in ("html", "body", "article", "main") and names & ASIDE_NAMES else tag
 
 
-def parts(page: str | None) -> tuple[list[str], list[tuple[str, str]]]:
-    """A page's tags with text slots between them, and its texts, each with the containers around it.
-
-    Inline tags don't interrupt a text.  Closing tags of what may be left
-    open, such as paragraphs, are left out, so both spellings are one.
-    """
-    tags: list[str] = []
+def parts(page: str | None) -> list[tuple[str, str]]:
+    """A page's texts, each with the containers around it.  Inline tags don't interrupt a text."""
     texts: list[tuple[str, str]] = []
     around: list[str] = []
     held: list[str] = []
@@ -73,7 +64,6 @@ def parts(page: str | None) -> tuple[list[str], list[tuple[str, str]]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            tags.append(SLOT)
             texts.append(("/".join(around), text))
 
     page, at = page or "", 0
@@ -87,76 +77,16 @@ def parts(page: str | None) -> tuple[list[str], list[tuple[str, str]]]:
             continue
         end_text()
         if tag not in CONTAINERS:
-            if not token["close"]:
-                tags.append(tag)
-        elif not token["close"]:
+            continue
+        if not token["close"]:
             around.append(_container(tag, token["attributes"]))
-            tags.append(around[-1])
         else:
             depth = next((k for k in reversed(range(len(around))) if around[k].rstrip("!") == tag), None)
             if depth is not None:
-                tags.extend("/" + name for name in reversed(around[depth:]))
                 del around[depth:]
     held.append(page[at:])
     end_text()
-    tags.extend("/" + name for name in reversed(around))
-    return tags, texts
-
-
-def folded(items: list, longest: int = 8) -> list:
-    """Turn neighbouring repeats of up to ``longest`` items into repeated groups ``("+", ...)``."""
-    for size in range(1, longest + 1):
-        found, at = [], 0
-        while at < len(items):
-            group, end = items[at : at + size], at + size
-            while len(group) == size and items[end : end + size] == group:
-                end += size
-            if end > at + size:
-                found.append(group[0] if size == 1 and group[0][0] == "+" else ("+", *group))
-                at = end
-            else:
-                found.append(items[at])
-                at += 1
-        items = found
-    return items
-
-
-def aligned(wrapper: list, other: list) -> list:
-    """The wrapper that fits what either of the two fits."""
-    found: list = []
-    for kind, a, b, c, d in SequenceMatcher(None, wrapper, other, autojunk=False).get_opcodes():
-        mine, theirs = wrapper[a:b], other[c:d]
-        if kind == "equal":
-            found += mine
-        elif len(mine) == 1 and mine[0][0] == "+" and list(mine[0][1:]) == theirs:
-            found += mine
-        elif len(theirs) == 1 and theirs[0][0] == "+" and list(theirs[0][1:]) == mine:
-            found += theirs
-        else:
-            found += [
-                item if item[0] == "?" else ("?", item) for side in (mine, theirs) for item in side
-            ]
-    return folded(found)
-
-
-def slots(wrapper: list) -> set[str]:
-    """The containers around each text slot of a wrapper."""
-    found, around = set(), []
-
-    def walk(items: list) -> None:
-        for item in items:
-            if isinstance(item, tuple):
-                walk(list(item[1:]))
-            elif item == SLOT:
-                found.add("/".join(around))
-            elif item[0] == "/":
-                if item[1:] in around:
-                    del around[len(around) - 1 - around[::-1].index(item[1:]) :]
-            elif item.rstrip("!") in CONTAINERS:
-                around.append(item)
-
-    walk(wrapper)
-    return found
+    return texts
 
 
 def article_slots(places: set[str]) -> set[str]:
@@ -180,56 +110,11 @@ def article_slots(places: set[str]) -> set[str]:
 
 def article(page: str | None) -> list[tuple[str, str]]:
     """The texts in a page's article slots, each with the containers around it."""
-    texts = parts(page)[1]
+    texts = parts(page)
     kept = article_slots({place for place, _ in texts})
     return [(place, text) for place, text in texts if place in kept]
 
 
-def _key(items: list) -> str:
-    return " ".join(f"{i[0]}( {_key(list(i[1:]))} )" if isinstance(i, tuple) else i for i in items)
-
-
-def _parsed(key: str) -> list:
-    stack: list[list] = [[]]
-    for word in key.split():
-        if word in ("+(", "?("):
-            stack.append([word[0]])
-        elif word == ")":
-            group = tuple(stack.pop())
-            stack[-1].append(group)
-        else:
-            stack[-1].append(word)
-    return stack[0]
-
-
-def wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """One row per host: its ``wrapper`` and the ``places`` of its article slots.
-
-    Pages of one tag sequence, repeats folded, count once before a host's
-    pages come together.
-    """
-
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [parts(p.as_py()) for p in batch.column(1)]
-            keys = pa.array([_key(folded(tags)) for tags, _ in found], pa.string())
-            places = pa.array([sorted({place for place, _ in texts}) for _, texts in found], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), keys, places], ["host", "tags", "places"])
-
-    def inferred(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper: list = []
-        for tags in group.sort_values(["n", "tags"], ascending=[False, True])["tags"]:
-            wrapper = aligned(wrapper, _parsed(tags)) if wrapper else _parsed(tags)
-        places = set().union(*group["places"])
-        return pd.DataFrame({"host": group["host"][:1], "wrapper": _key(wrapper), "places": [sorted(article_slots(places))]})
-
-    return (
-        pages.select(F.col(host).alias("host"), page).mapInArrow(sequences, "host string, tags string, places array<string>")
-        .groupBy("host", "tags", "places").agg(F.count("*").alias("n"))
-        .groupBy("host").applyInPandas(inferred, "host string, wrapper string, places array<string>")
-    )
-
-
 def _number(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
@@ -282,9 +167,11 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", page: str
                 found.append(" ".join(text for place, text in article(content.as_py()) if not fixed or _number(place, text) not in fixed))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.string())], ["id", "url", "text"])
 
+    fixed = fixed_texts(rows).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     id_type = rows.schema["id"].dataType.simpleString()
     return (
-        rows.join(fixed_texts(rows), "host", "left").select("id", "url", "html", "fixed")
+        rows.withColumn("part", F.pmod(F.xxhash64("url", "html"), F.lit(HOST_PARTS)).cast("int"))
+        .join(fixed, ["host", "part"], "left").select("id", "url", "html", "fixed")
         .mapInArrow(extracted, f"id {id_type}, url string, text string").withColumnRenamed("id", id)
     )
 
