@@ -42,7 +42,7 @@ SMOOTHING = 4.0
 COMMON_WORD = 2e-6
 BLOCK_BYTES = 1 << 22
 #: Bytes of text that ask the subtrees together.
-PORTION_BYTES = 1 << 25
+PORTION_BYTES = 3 << 23
 
 _BYTE = np.uint64(8)
 _TOP_GRAM = np.uint64((1 << 8 * (TOP + 1)) - 1)
@@ -207,7 +207,7 @@ def asked(column: pa.ChunkedArray, subtrees: int) -> tuple[np.ndarray, np.ndarra
             key, count = np.unique(grams(data, bounds).byteswap(), return_counts=True)
             keys.append(key)
             counts.append(count)
-            if len(keys) > 4:
+            if len(keys) > 2:
                 key, count = _tally(keys, counts)
                 keys, counts = [key], [count]
     key, count = _tally(keys, counts)
@@ -245,7 +245,7 @@ def gram_scores(portions: DataFrame, tree: Tree, subtrees: int) -> DataFrame:
             key = read(row)
             keys.append(key)
             counts.append(np.zeros(len(key), np.int64) if own is None else unpacked(own, np.uint32).astype(np.int64))
-            if sum(map(len, keys[1:])) > max(4_000_000, len(keys[0])):
+            if sum(map(len, keys[1:])) > max(1_000_000, len(keys[0]) // 2):
                 key, count = _tally(keys, counts)
                 keys, counts = [key], [count]
         key, count = _tally(keys, counts)
