@@ -26,9 +26,8 @@ from airlock.operators.positions import with_positions, written
 
 #: Nodes that one parent stands for.
 RUN = 8
-#: Levels that one task builds: a block has up to RUN ** BLOCK_LEVELS nodes.
+#: Levels of a block, which one task builds: it has up to RUN ** BLOCK_LEVELS nodes.
 BLOCK_LEVELS = 4
-BLOCK = RUN**BLOCK_LEVELS
 #: Hexadecimal digits of a digest.
 DIGITS = 64
 
@@ -93,10 +92,10 @@ class Subtree:
         return self.open[-1][0]
 
 
-def _grown(block: pa.Table) -> tuple[list[Node], Subtree, int]:
+def _grown(block: pa.Table, most: int) -> tuple[list[Node], Subtree, int]:
     """Append a block's nodes; ``size`` says how many nodes its whole tree has on this level."""
     size, levels = block["size"][0].as_py(), 0
-    while levels < BLOCK_LEVELS and size > 1:
+    while levels < most and size > 1:
         size, levels = -(-size // RUN), levels + 1
     tree, nodes = Subtree(levels), [Node(digest) for digest in block["digest"].to_pylist()]
     for node in nodes:
@@ -104,18 +103,18 @@ def _grown(block: pa.Table) -> tuple[list[Node], Subtree, int]:
     return nodes, tree, levels
 
 
-def _summary(block: pa.Table) -> pa.Table:
+def _summary(block: pa.Table, most: int) -> pa.Table:
     """The one node that a block becomes."""
-    root = _grown(block.sort_by("place"))[1].root()
+    root = _grown(block.sort_by("place"), most)[1].root()
     first = block.slice(0, 1)
-    place, size = first["place"][0].as_py() // BLOCK, -(-first["size"][0].as_py() // BLOCK)
+    place, size = first["place"][0].as_py() // RUN**most, -(-first["size"][0].as_py() // RUN**most)
     return pa.table({"tree": first["tree"], "place": [place], "size": [size], "digest": [root.digest]})
 
 
-def _extended(block: pa.Table, above: pa.Table) -> pa.Table:
+def _extended(block: pa.Table, above: pa.Table, most: int) -> pa.Table:
     """Each node of a block with its witness: its own levels, then those of the block's digest."""
     block = block.sort_by("place")
-    nodes, tree, levels = _grown(block)
+    nodes, tree, levels = _grown(block, most)
     tree.root()
     outer = above["witness"][0].as_py()
     places, others = [], []
@@ -135,48 +134,54 @@ def _extended(block: pa.Table, above: pa.Table) -> pa.Table:
     return block.drop_columns(["block"]).append_column("witness", witness).append_column("top", top)
 
 
-def _levels(nodes: DataFrame) -> list[DataFrame]:
+def _block(levels: int) -> Column:
+    return F.expr(f"place div {RUN**levels}")
+
+
+def _levels(nodes: DataFrame, most: int) -> list[DataFrame]:
     """The nodes, the digests of their blocks, and so on, until every tree has one node."""
     found = [nodes]
     while (found[-1].agg(F.max("size")).first()[0] or 0) > 1:
-        blocks = found[-1].select("tree", "place", "size", "digest").groupBy("tree", F.expr(f"place div {BLOCK}"))
-        found.append(written(blocks.applyInArrow(_summary, "tree string, place long, size long, digest string"), "blocks"))
+        blocks = found[-1].select("tree", "place", "size", "digest").groupBy("tree", _block(most))
+        schema = "tree string, place long, size long, digest string"
+        found.append(written(blocks.applyInArrow(lambda block: _summary(block, most), schema), "blocks"))
     return found
 
 
-def _witnessed(levels: list[DataFrame], above: DataFrame) -> DataFrame:
+def _witnessed(levels: list[DataFrame], above: DataFrame, most: int) -> DataFrame:
     """Hand witnesses down from the trees' last nodes (``above``) to the first of the levels."""
     for nodes in reversed(levels[:-1] or levels):
         schema = T.StructType([*nodes.schema.fields, *above.select("witness", "top").schema.fields])
-        nodes = nodes.withColumn("block", F.expr(f"place div {BLOCK}"))
-        above = nodes.groupBy("tree", "block").cogroup(above.groupBy("tree", "place")).applyInArrow(_extended, schema)
+        blocks = nodes.withColumn("block", _block(most)).groupBy("tree", "block")
+        above = blocks.cogroup(above.groupBy("tree", "place")).applyInArrow(lambda b, a: _extended(b, a, most), schema)
     return above
 
 
-def manifest(rows: DataFrame, tree: str, order: str, leaf: str = "leaf") -> DataFrame:
+def manifest(rows: DataFrame, tree: str, order: str, leaf: str = "leaf", most: int = BLOCK_LEVELS) -> DataFrame:
     """Add to each row its ``witness``, its tree's last node ``subroot`` and the dataset's ``root``.
 
-    Rows with equal (or null) ``tree`` form one tree, in ascending ``order``; rows that
-    tie follow their leaves.  Trees are ordered by value, null first.  An empty table
-    gives no rows.
+    Rows with equal (or null) ``tree`` form one tree, in ascending ``order``, nulls first;
+    rows that tie follow their leaves.  Trees are ordered by value, null first.  Columns
+    that already have the new names are replaced.  An empty table gives no rows.  One
+    task builds ``most`` levels of a tree at once.
     """
-    rows = written(rows.withColumnsRenamed({leaf: "digest", tree: "_tree"}), "leaves")
+    kept = [c for c in rows.columns if c not in ("witness", "subroot", "root")]
     # Null has a name of its own, before all others: grouping columns can then be joined.
-    named = rows.withColumn("tree", F.coalesce(F.concat(F.lit("="), F.col("_tree").cast("string")), F.lit("")))
-    placed = with_positions(named, ["tree", order, "digest"])
+    name = F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit(""))
+    named = written(rows.select(
+        F.struct(*kept).alias("row"), name.alias("tree"), F.col(order).alias("at"), F.col(leaf).alias("digest")
+    ), "leaves")
+    placed = with_positions(named, ["tree", "at", "digest"]).drop("at")
     trees = written(placed.groupBy("tree").agg(F.min("_pos").alias("_first"), F.count("*").alias("size")), "trees")
     leaves = placed.join(trees, "tree").withColumn("place", F.col("_pos") - F.col("_first")).drop("_pos", "_first")
-    levels = _levels(leaves)
+    levels = _levels(leaves, most)
 
     subroots = with_positions(levels[-1].select(F.col("tree").alias("member"), "digest"), ["member"], "place")
-    tops = _levels(subroots.withColumns({"tree": F.lit(""), "size": F.lit(trees.count())}))
+    tops = _levels(subroots.withColumns({"tree": F.lit(""), "size": F.lit(trees.count())}), most)
     root = tops[-1].select("digest").first()
-    start = tops[-1].select("tree", F.lit(0).cast("long").alias("place"), F.array().cast(WITNESS).alias("witness"), F.lit("").alias("top"))
-    above = _witnessed(tops, start).select(
-        F.col("member").alias("tree"), F.lit(0).cast("long").alias("place"), "witness", F.col("digest").alias("top")
-    )
-    return (
-        _witnessed(levels, written(above, "subroots")).drop("tree", "place", "size")
-        .withColumnsRenamed({"digest": leaf, "_tree": tree, "top": "subroot"})
-        .withColumn("root", F.lit(root and root[0]))
+    nothing, first = F.array().cast(WITNESS).alias("witness"), F.lit(0).cast("long").alias("place")
+    start = written(tops[-1].select("tree", first, nothing, F.lit("").alias("top")), "root")
+    above = _witnessed(tops, start, most).select(F.col("member").alias("tree"), first, "witness", F.col("digest").alias("top"))
+    return _witnessed(levels, written(above, "subroots"), most).select(
+        "row.*", "witness", F.col("top").alias("subroot"), F.lit(root and root[0]).alias("root")
     )
