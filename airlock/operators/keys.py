@@ -7,26 +7,21 @@ Every row draws a key: ``start + (rows before it in input order)``.  A global
 * Dense fast path.  When the order column is unique (checked, or promised by
   the feed) and ``count == max - min + 1``, a row's position is simply
   ``order - min``: no shuffle at all.
-* Bucketed path.  Otherwise identical copies first collapse to one row with
-  their multiplicity (a grouped count, combined map-side, so a line resent
-  a million times costs one partial row per task).  The order range of the
-  distinct rows is cut into fixed-width buckets whose bounds are computed
-  once on the driver, so the plan stays deterministic if a task is
-  recomputed.  Per-bucket copy totals (one row per bucket) give each
-  bucket's offset, broadcast to the rows, and a running total within each
-  bucket gives every distinct row its first position.  Copies are then
-  expanded back, a row with many copies in chunks spread over tasks, so no
-  task holds more than about ``rows_per_bucket`` rows of one group.
+* Otherwise the rows are cut into ranges with limits from a sample, and the
+  number of rows per range gives each row its position (``with_positions``).
+  Copies of one line are told apart, so a line resent for a large share of the
+  batch is spread over many tasks, and a far-off value moves no limit.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlock.operators.positions import with_positions
+
 INT32_MAX = 2**31 - 1
 
 
@@ -46,7 +41,6 @@ def number_rows(
     name: str = "_pos",
     start: int = 1,
     unique_order: bool = False,
-    rows_per_bucket: int = 2_000_000,
 ) -> Numbered:
     """Add ``name`` = start + position of the row in ``order`` (a bigint).
 
@@ -64,53 +58,9 @@ def number_rows(
         dense = unique_order or df.select(order).distinct().count() == n
         if dense:
             return Numbered(df.withColumn(name, (F.col(order) - F.lit(lo) + F.lit(start)).cast("bigint")), n)
-    cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_tie", F.xxhash64(*cols))
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.expr(f"(`{order}` - ({lo})) div {width}")
-    # A bucket's copies add up to its rows, so the totals come from a plain
-    # per-bucket count of the input (combined map-side), not from the groups.
-    totals = sorted((int(r[0]), int(r[1])) for r in df.groupBy(bucket.alias("_b")).count().collect())
-    offsets, acc = [], start
-    for b, c in totals:
-        offsets.append((b, acc))
-        acc += c
-    spark = df.sparkSession
-    offs = spark.createDataFrame(offsets, "_b long, _off long")
-    w = Window.partitionBy("_b").orderBy(order, "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    firsts = (
-        groups.withColumn("_b", bucket)
-        .join(F.broadcast(offs), "_b")
-        .withColumn("_first", F.col("_off") + F.sum("_copies").over(w) - F.col("_copies"))
-        .drop("_b", "_off", "_tie")
-    )
-    chunk = rows_per_bucket
-
-    def positions(lo_col: F.Column, hi_col: F.Column) -> F.Column:
-        return F.explode(F.sequence(lo_col, hi_col)).alias(name)
-
-    few = firsts.where(F.col("_copies") <= chunk).select(
-        *cols, positions(F.col("_first"), F.col("_first") + F.col("_copies") - 1)
-    )
-    # A row's copies all lie in its bucket, so when no bucket holds more than
-    # a chunk no row can either, and the chunked branch is left out.
-    if max(c for _, c in totals) <= chunk:
-        return Numbered(few, n)
-    many = (
-        firsts.where(F.col("_copies") > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk))))
-        .repartition(order, "_chunk")
-        .select(
-            *cols,
-            positions(
-                F.col("_first") + F.col("_chunk") * chunk,
-                F.least(F.col("_first") + (F.col("_chunk") + 1) * chunk, F.col("_first") + F.col("_copies")) - 1,
-            ),
-        )
-    )
-    out = few.unionByName(many)
-    return Numbered(out, n)
+    # Copies are told apart by where they stand in the input.
+    tied = df.withColumns({"_tie": F.xxhash64(*df.columns), "_copy": F.monotonically_increasing_id()})
+    return Numbered(with_positions(tied, [order, "_tie", "_copy"], name, start).drop("_tie", "_copy"), n)
 
 
 def with_key(

@@ -3,9 +3,9 @@
 ``AIRLINE`` holds the target tables with their keys, checks, references and
 conflict clauses.  ``FEEDS`` declares the raw insert feeds a loader receives
 for twelve of them: every feed starts with ``line_no``, its input order, and
-carries the target columns before typing (some as text).  The country, city
-and role lists are not fed, so references into them are not tested when
-loading the feeds.
+carries the target columns before typing (some as text).  ``KEYED_FEEDS`` are
+the country, city and role lists, which supply their own keys; jobs over the
+twelve other feeds don't test references into them.
 """
 
 from __future__ import annotations
@@ -234,6 +234,14 @@ FEEDS: dict[str, T.StructType] = {
     "boarding_passes": _feed("line_no:bigint", "ticket_id:int", "seat_id:int"),
 }
 
+# Lists with keys of their own, which other feeds refer to in place of line numbers.
+KEYED_FEEDS: dict[str, T.StructType] = {
+    "country": _feed("line_no:bigint", "country_id:bigint", "country_name:string"),
+    "city": _feed("line_no:bigint", "city_id:bigint", "city_name:string", "country_id:bigint"),
+    "roles": _feed("line_no:bigint", "role_id:bigint", "role_name:string"),
+}
+ALL_FEEDS = KEYED_FEEDS | FEEDS
+
 # Feeds whose line_no may repeat: a repeated line is an identical resend of the
 # whole row (a scanner delivering a scan twice).  All other feeds have unique lines.
 REPEATED_LINES = frozenset({"boarding_passes"})

@@ -5,6 +5,8 @@
 * ``airline_rerun_without_reset``: the same load again on top of the first.
 * ``resume_airline_load``: finish a load that stopped, table by table.
 * ``quarantine_load``: store each valid line, quarantine the rest with reasons.
+* ``all_tables_load``: the same for all fifteen feeds, three of which supply their keys.
+* ``any_key_load``: skip a line when any of its keys is taken.
 * ``load_<table>``: one feed into an empty table, parents taken from the
   parent feeds' unskipped lines; returns the violations.
 
@@ -14,13 +16,16 @@ folder below the session's shared work folder is used.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlock.plans.airline import AIRLINE, FEED_TABLES, REPEATED_LINES
+from airlock.plans.airline import AIRLINE, ALL_FEEDS, FEED_TABLES, FEEDS, REPEATED_LINES
 from airlock.plans.rules import VIOLATION_REPORT_SQL, AirlineFeeds
 from airlock.session import fresh_dir
 from airlock.sources.dataset import Dataset
+from airlock.spec import ANY_KEY, Model
 
 UNIQUE_LINES = frozenset(FEED_TABLES) - REPEATED_LINES
 
@@ -79,6 +84,38 @@ def quarantine_load(spark: SparkSession, feed_dir: str, location: str | None = N
     return ds.outcomes()
 
 
+def load_all_tables(spark: SparkSession, feed_dir: str, location: str | None = None) -> Dataset:
+    """A new dataset with the valid lines of all fifteen feeds, the others quarantined."""
+    feeds = AirlineFeeds(spark, feed_dir)
+    ds = Dataset.reset(spark, AIRLINE, _location(spark, location, "airline-all"))
+    ds.load_valid({n: feeds.raw(n) for n in ALL_FEEDS}, repeated_lines=REPEATED_LINES)
+    return ds
+
+
+def all_tables_load(spark: SparkSession, feed_dir: str, location: str | None = None) -> DataFrame:
+    """Load all fifteen feeds with every reference tested; one outcome row per line.
+
+    Countries, cities and roles keep the keys they supply, and cities, airports
+    and employees refer to those.
+    """
+    return load_all_tables(spark, feed_dir, location).outcomes()
+
+
+#: Tables with several unique keys, any of which may skip a line.
+ANY_KEY_TABLES = ("country", "roles", "employees", "passengers")
+ANY_KEY_MODEL = Model(
+    tuple(replace(AIRLINE[n], on_conflict=ANY_KEY, foreign_keys=()) for n in ANY_KEY_TABLES), name="airline_any_key"
+)
+
+
+def any_key_load(spark: SparkSession, feed_dir: str, location: str | None = None) -> DataFrame:
+    """Insert or skip on any key: one outcome row per line, with the first stored line that blocks it."""
+    feeds = AirlineFeeds(spark, feed_dir)
+    ds = Dataset.reset(spark, ANY_KEY_MODEL, _location(spark, location, "airline-any-key"))
+    ds.load_valid({n: feeds.raw(n) for n in ANY_KEY_TABLES})
+    return ds.outcomes(blocked=True).select("table_name", "line_no", "outcome", "blocked_by")
+
+
 def key_gap_report(spark: SparkSession, feed_dir: str, location: str | None = None) -> DataFrame:
     """Per keyed table: keys quarantine_load drew, stored and left unused."""
     outcomes = quarantine_load(spark, feed_dir, location)
@@ -183,15 +220,21 @@ LOAD_TICKETS_SQL = _load_sql("tickets")
 LOAD_BOARDING_PASSES_SQL = _load_sql("boarding_passes")
 
 
-def _quarantine_ctes() -> str:
-    """One CTE per feed, parents first: (line_no, outcome, reasons) as quarantine_load decides."""
-    from airlock.plans.airline import FEEDS
+def _quarantine_ctes(feeds) -> str:
+    """One CTE per feed, parents first: (line_no, outcome, reasons) as a quarantining load decides."""
     from airlock.plans.rules import _converted_sql
 
+    def supplied(name: str) -> bool:
+        return AIRLINE[name].primary_key[0] in {f.name for f in feeds[name].fields} and AIRLINE[name].generated_key is not None
+
+    def stored_keys(name: str) -> str:
+        key = f"v.{AIRLINE[name].primary_key[0]}" if supplied(name) else "v.line_no"
+        return f"SELECT {key} FROM q_{name} q JOIN v_{name} v ON v.line_no = q.line_no WHERE q.outcome = 'stored'"
+
     ctes = []
-    for name in FEED_TABLES:
+    for name in AIRLINE.order(feeds):
         spec = AIRLINE[name]
-        feed = {f.name for f in FEEDS[name].fields}
+        feed = {f.name for f in feeds[name].fields}
         rules = []
         for c in spec.columns:
             if c.name in feed:
@@ -204,7 +247,7 @@ def _quarantine_ctes() -> str:
             f"c_{name} AS (SELECT *, list_sort(list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL)) AS rowrules "
             f"FROM ({_converted_sql(name)}))"
         )
-        target = spec.conflict_target()
+        target = spec.conflict_target(not supplied(name))
         if target:
             present = " AND ".join(f"{k} IS NOT NULL" for k in target)
             skip = f"coalesce({present} AND line_no > min(line_no) OVER (PARTITION BY {', '.join(target)}), false)"
@@ -212,17 +255,17 @@ def _quarantine_ctes() -> str:
             skip = "false"
         ctes.append(f"v_{name} AS (SELECT *, {skip} AS skipped FROM c_{name} WHERE len(rowrules) = 0)")
         later = []
-        for key in spec.checked_keys():
+        for key in spec.checked_keys(not supplied(name)):
             present = " AND ".join(f"{k} IS NOT NULL" for k in key)
             later.append(
                 f"SELECT line_no, 'unique:{','.join(key)}' AS rule FROM (SELECT line_no, min(line_no) OVER "
                 f"(PARTITION BY {', '.join(key)}) AS first FROM v_{name} WHERE NOT skipped AND {present}) WHERE line_no > first"
             )
         for fk in spec.foreign_keys:
-            if fk.parent in FEEDS:
+            if fk.parent in feeds:
                 later.append(
                     f"SELECT line_no, 'foreign_key:{fk.column}' AS rule FROM v_{name} WHERE NOT skipped AND {fk.column} IS NOT NULL "
-                    f"AND {fk.column} NOT IN (SELECT line_no FROM q_{fk.parent} WHERE outcome = 'stored')"
+                    f"AND {fk.column} NOT IN ({stored_keys(fk.parent)})"
                 )
         why = (
             f"(SELECT line_no, list_sort(list(DISTINCT rule)) AS why FROM ({' UNION ALL '.join(later)}) GROUP BY line_no)"
@@ -237,9 +280,13 @@ def _quarantine_ctes() -> str:
     return "WITH " + ",\n".join(ctes)
 
 
-QUARANTINE_LOAD_SQL = _quarantine_ctes() + "\n" + "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS table_name, line_no, outcome, reasons FROM q_{n}" for n in FEED_TABLES
-)
+def _quarantine_sql(feeds) -> str:
+    rows = [f"SELECT '{n}' AS table_name, line_no, outcome, reasons FROM q_{n}" for n in feeds]
+    return _quarantine_ctes(feeds) + "\n" + "\nUNION ALL\n".join(rows)
+
+
+QUARANTINE_LOAD_SQL = _quarantine_sql(FEEDS)
+ALL_TABLES_LOAD_SQL = _quarantine_sql(ALL_FEEDS)
 
 KEY_GAP_REPORT_SQL = (
     "SELECT table_name, count(DISTINCT line_no) AS drawn, count(*) FILTER (WHERE outcome = 'stored') AS stored, "

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from airlock.operators.conflicts import flag_skipped
 from airlock.operators.conform import RULES, conform
 from airlock.operators.validate import batch_violations
-from airlock.plans.airline import AIRLINE, FEED_TABLES, FEEDS, REPEATED_LINES
+from airlock.plans.airline import AIRLINE, ALL_FEEDS, FEED_TABLES, FEEDS, REPEATED_LINES
 from airlock.sources.feeds import read_feed
 
 VIOLATION_COLUMNS = ("table_name", "line_no", "rule")
 
 
 class AirlineFeeds:
-    """The twelve airline feeds under ``feed_dir`` (``<name>.parquet`` each)."""
+    """The airline feeds under ``feed_dir`` (``<name>.parquet`` each)."""
 
     def __init__(self, spark: SparkSession, feed_dir: str):
         self.spark = spark
@@ -38,7 +38,7 @@ class AirlineFeeds:
 
     def raw(self, name: str) -> DataFrame:
         """The feed as delivered, resends and repeated lines included."""
-        return self._memo(("raw", name), lambda: read_feed(self.spark, f"{self.feed_dir}/{name}.parquet", FEEDS[name]))
+        return self._memo(("raw", name), lambda: read_feed(self.spark, f"{self.feed_dir}/{name}.parquet", ALL_FEEDS[name]))
 
     def lines(self, name: str) -> DataFrame:
         """One row per feed line: identical copies of a repeated line count once."""
@@ -130,7 +130,7 @@ def _converted_sql(name: str, distinct: bool = True) -> str:
     """The feed's lines (copies once unless ``distinct`` is false), converted and raw."""
     from airlock.plans import sqlparts as S
 
-    spec, feed = AIRLINE[name], {f.name: f.dataType.simpleString() for f in FEEDS[name].fields}
+    spec, feed = AIRLINE[name], {f.name: f.dataType.simpleString() for f in ALL_FEEDS[name].fields}
     cols = ["line_no"]
     for c in spec.columns:
         if c.name not in feed:
@@ -148,6 +148,8 @@ def _converted_sql(name: str, distinct: bool = True) -> str:
             conv = f"try_cast({raw} AS DECIMAL({c.precision},{c.scale}))"
         elif c.kind == "timestamp" and src == "string":
             conv = S.as_instant(raw)
+        elif c.kind in ("serial", "int") and src == "bigint":
+            conv = f"try_cast({raw} AS INTEGER)"
         else:
             conv = raw
         cols += [f"{conv} AS {c.name}", f"{raw} AS raw_{c.name}"]

@@ -7,6 +7,7 @@ Layout below the dataset's location::
         _violations/_load=<seq>/   the violations of the batch numbered seq
         _journal/<seq>.json        one entry per finished batch: counts, keys drawn
         _outcomes/, _quarantine/   per-line outcomes of quarantining loads
+        _waiting/<table>/          lines of streams whose parents have not arrived yet
 
 A batch first claims a number that no batch had before, finished or not.  Its
 rows land in folders of that number, and its journal entry is written last.
@@ -32,12 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlock.operators.conflicts import flag_skipped
+from airlock.operators.conflicts import flag_skipped, flag_skipped_any
 from airlock.operators.conform import RULES, conform
 from airlock.operators.keys import with_key
-from airlock.operators.validate import batch_violations
+from airlock.operators.positions import written
+from airlock.operators.validate import batch_violations, key_violations, orphan_violations
 from airlock.spec import Model, Table
 
+#: Column that keeps the line a stored row came from.
+LINE = "_line_no"
 #: Run name of journal entries that only draw keys.
 KEYS_ONLY = "keys"
 VIOLATION_SCHEMA = "table_name string, line_no bigint, rule string"
@@ -177,15 +181,22 @@ class Dataset:
         """Tables that a batch was inserted into; keys drawn by themselves don't count."""
         return {j["table_name"] for j in journal if j["run"] != KEYS_ONLY}
 
-    def read(self, table: str) -> DataFrame:
-        """Stored rows of ``table`` (target columns), of finished batches."""
-        spec = self.model[table]
-        schema = T.StructType([*spec.schema.fields, T.StructField("_load", T.LongType())])
-        path = self.table_path(table)
+    def read(self, table: str, lines: bool = False) -> DataFrame:
+        """Stored rows of ``table`` (target columns), of finished batches.
+
+        With ``lines``, the column ``LINE`` names the input line of each row.
+        """
+        fields = [*self.model[table].schema.fields, T.StructField(LINE, T.LongType())]
+        df = self._parts(self.table_path(table), fields, self._finished(table))
+        return df if lines else df.drop(LINE)
+
+    def _parts(self, path: str, fields: list[T.StructField], batches: list[int]) -> DataFrame:
+        """What the given batches wrote to a folder."""
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], spec.schema)
+            return self.spark.createDataFrame([], T.StructType(fields))
+        schema = T.StructType([*fields, T.StructField("_load", T.LongType())])
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return df.where(F.col("_load").isin(self._finished(table))).select(*spec.names)
+        return df.where(F.col("_load").isin(batches)).drop("_load")
 
     def keys(self, table: str) -> DataFrame:
         """Primary key values of the stored rows (single-column keys)."""
@@ -253,24 +264,19 @@ class Dataset:
         else:
             batch, drawn, rank = conformed, 0, order
         stored = self.read(table)
-        target = spec.conflict_target()
-        flagged = flag_skipped(batch, target, rank, stored if target else None)
+        supplied = gen is not None and drawn == 0
+        fresh = not supplied and not any(j.get("supplied") for j in journal if j["table_name"] == table)
+        skipping = spec.conflict_keys(fresh)
+        flagged = self._flagged(batch, skipping, rank, self.read(table, lines=True))
         if parents is None:
-            loaded = self._loaded(journal)
-            parents = {
-                fk.column: self.keys(fk.parent)
-                for fk in spec.foreign_keys
-                if fk.parent in loaded
-            }
+            parents = self._parents(spec, journal)
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if target is None and drawn > 0:
+            if not skipping and drawn > 0:
                 # Every row drew a key and nothing can be skipped: the counts are known.
                 offered, skipped = drawn, 0
             else:
                 offered, skipped = self._counts(flagged)
-            supplied = gen is not None and drawn == 0
-            fresh = not supplied and not any(j.get("supplied") for j in journal if j["table_name"] == table)
             violations = batch_violations(flagged, spec, rank, stored, parents, report=order, fresh_keys=fresh).select(
                 F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "rule"
             )
@@ -278,7 +284,9 @@ class Dataset:
             refused = not self.violations(seq).isEmpty()
             dpath = f"{self.table_path(table)}/_load={seq}"
             if not refused:
-                flagged.where(~F.col("_skipped")).select(*spec.names).write.parquet(dpath)
+                flagged.where(~F.col("_skipped")).select(
+                    *spec.names, F.col(order).cast("bigint").alias(LINE)
+                ).write.parquet(dpath)
         finally:
             flagged.unpersist()
         result = LoadResult(
@@ -291,6 +299,18 @@ class Dataset:
             raise BatchRefused(result)
         return result
 
+    @staticmethod
+    def _flagged(batch: DataFrame, keys, rank: str, held: DataFrame) -> DataFrame:
+        """Flag the rows that lose one of ``keys`` to an earlier row or one of ``held``."""
+        if len(keys) < 2:
+            key = keys[0] if keys else None
+            return flag_skipped(batch, key, rank, held if key else None).withColumn("_blocked_by", F.lit(None).cast("bigint"))
+        return flag_skipped_any(batch, keys, rank, held.withColumn(rank, F.col(LINE)))
+
+    def _parents(self, spec: Table, journal: list[dict]) -> dict[str, DataFrame]:
+        loaded = self._loaded(journal)
+        return {fk.column: self.keys(fk.parent) for fk in spec.foreign_keys if fk.parent in loaded}
+
     @staticmethod
     def _counts(flagged: DataFrame) -> tuple[int, int]:
         r = flagged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_skipped"), 1)).alias("s")).first()
@@ -303,10 +323,10 @@ class Dataset:
             f"LOCATION '{self.table_path(table)}/_load={seq}'"
         )
 
-    def _record(self, r: LoadResult, run: str, key_next: int, supplied: bool = False) -> None:
+    def _record(self, r: LoadResult, run: str, key_next: int, supplied: bool = False, **more) -> None:
         """Append the batch's journal entry: written beside its name, then renamed into place."""
         entry = {"seq": r.seq, "run": run, "table_name": r.table_name, "offered": r.offered, "skipped": r.skipped,
-                 "stored": r.stored, "refused": r.refused, "key_next": key_next, "supplied": supplied}
+                 "stored": r.stored, "refused": r.refused, "key_next": key_next, "supplied": supplied, **more}
         _write_text(self.spark, f"{self.root}/_journal/{r.seq:08d}.json", json.dumps(entry))
         self._journal = None
 
@@ -339,6 +359,7 @@ class Dataset:
         parents: dict[str, DataFrame] | None = None,
         repeated_lines: bool = False,
         run: str = "",
+        arriving: frozenset[str] | set[str] = frozenset(),
     ) -> LoadResult:
         """Store each valid row of a batch and quarantine the others.
 
@@ -348,87 +369,152 @@ class Dataset:
         (3) an unskipped row repeating another unique key of an earlier
         unskipped row or a stored row, or referencing no stored parent key,
         is quarantined with every such reason.  The rest is appended, keyed by
-        line number, which is how rows of other feeds refer to it.  Identical copies of a line (``repeated_lines``) count
-        once.  Outcomes go to ``_outcomes``, quarantined rows with their
+        the key it supplies or else by line number, which is how rows of other
+        feeds refer to it.  Identical copies of a line (``repeated_lines``)
+        count once.  Outcomes go to ``_outcomes``, quarantined rows with their
         reasons and raw content to ``_quarantine``.
+
+        Tables in ``arriving`` are streams that come in line order and have not
+        ended.  Of a table among them, lines seen before are left out.  A row
+        whose parent may still come from one of them waits, and each later call
+        for its table, with an empty batch too, tries it again.
         """
         spec = self.model[table]
         journal = self.journal()
         seq = self._claim()
         self.ensure_table(spec)
+        seen = self._seen(journal, table)
         lines = feed.dropDuplicates([order]) if repeated_lines else feed
-        raw_cols = [c for c in lines.columns if c != order]
-        raw = lines.select(order, F.to_json(F.struct(*raw_cols)).alias("_line"))
-        conformed = conform(lines, spec, order, now)
+        if table in arriving:
+            lines = lines.where(F.col(order) > seen)
+        first, last = lines.agg(F.min(order), F.max(order)).first()
         gen = spec.generated_key
-        rank, batch = order, conformed
-        if gen is not None and gen.name not in conformed.columns:
-            batch = conformed.withColumn(gen.name, F.col(order).cast(spec.schema[gen.name].dataType))
-        stored = self.read(table)
-        if parents is None:
-            loaded = self._loaded(journal)
-            parents = {fk.column: self.keys(fk.parent) for fk in spec.foreign_keys if fk.parent in loaded}
-        valid = batch.where(F.size(RULES) == 0)
-        target = spec.conflict_target()
-        key_cols = self._key_columns(spec)
-        state = self.key_state(table)
-        earlier_valid = stored.select(*key_cols).unionByName(state.select(*key_cols))
-        earlier_kept = stored.select(*key_cols).unionByName(state.where(~F.col("_skipped")).select(*key_cols))
-        flagged = flag_skipped(valid, target, rank, earlier_valid if target else None)
-        later = batch_violations(
-            flagged.withColumn(RULES, F.array().cast("array<string>")), spec, rank, earlier_kept, parents, report=order
+        supplied = gen is not None and gen.name in lines.columns
+        counter = self.next_key(table, journal)
+        fresh = gen is None or (
+            not supplied and not any(j.get("supplied") for j in journal if j["table_name"] == table)
+            and (first is None or first >= counter)
         )
-        reasons = later.groupBy(order).agg(F.array_sort(F.collect_set("rule")).alias("_why"))
-        judged = (
-            flagged.join(reasons, order, "left")
-            .withColumn(
-                "outcome",
-                F.when(F.col("_skipped"), F.lit("skipped"))
-                .when(F.col("_why").isNotNull(), F.lit("quarantined"))
-                .otherwise(F.lit("stored")),
-            )
-            .withColumn("reasons", F.when(F.col("_skipped"), F.array().cast("array<string>")).otherwise(
-                F.coalesce(F.col("_why"), F.array().cast("array<string>"))))
+        batch = conform(lines, spec, order, now)
+        if gen is not None and not supplied:
+            batch = batch.withColumn(gen.name, F.col(order).cast(spec.schema[gen.name].dataType))
+
+        state, stored = self.key_state(table), self.read(table, lines=True)
+        names = [*dict.fromkeys(c for key in spec.keys for c in key), LINE]
+        held = stored.select(*names).unionByName(state.select(*names, "_skipped"), allowMissingColumns=True)
+        skipping = spec.conflict_keys(fresh)
+        # Skipped rows hold a named target all the same, but none of several keys.
+        holders = held if len(skipping) < 2 else held.where(~F.coalesce("_skipped", F.lit(False)))
+        flagged = self._flagged(batch.where(F.size(RULES) == 0), skipping, order, holders)
+        bad = batch.where(F.size(RULES) > 0).withColumn("_skipped", F.lit(False))
+        every = written(flagged.unionByName(bad, allowMissingColumns=True), "judged")
+
+        valid = every.where(F.size(RULES) == 0)
+        rows = valid.where(~F.col("_skipped")).drop("_skipped", "_blocked_by")
+        kept = held.where(~F.coalesce("_skipped", F.lit(False)))
+        repeats = [key_violations(rows, key, order, kept).select(order, "rule") for key in spec.checked_keys(fresh)]
+        rows = self._with_reasons(rows, repeats, order).withColumn("_line", F.lit(None).cast("string"))
+        waiting = self._waiting(table, order, rows.schema, journal)
+        if waiting is not None:
+            rows = rows.unionByName(waiting)
+        rows, waits = self._with_orphans(rows, spec, order, parents, journal, arriving)
+
+        raw = lines.select(order, F.to_json(F.struct(*[c for c in lines.columns if c != order])).alias("_raw"))
+        nothing = F.array().cast("array<string>")
+        done = every.where((F.size(RULES) > 0) | F.col("_skipped")).withColumns({
+            "outcome": F.when(F.col("_skipped"), "skipped").otherwise("quarantined"),
+            "reasons": F.array_sort(RULES), "_line": F.lit(None).cast("string"),
+        })
+        if waits:
+            waits_on = rows.where("_waits").drop("_waits").join(raw, order, "left")
+            waits_on.withColumn("_line", F.coalesce("_line", "_raw")).drop("_raw").write.parquet(self._waiting_path(table, seq))
+            rows = rows.where("not _waits")
+        settled = rows.withColumns({
+            "outcome": F.when(F.size(RULES) > 0, "quarantined").otherwise("stored"),
+            "reasons": F.coalesce(F.array_sort(RULES), nothing),
+        })
+        judged = written(done.unionByName(settled.drop("_waits"), allowMissingColumns=True), "judged")
+        line = F.col(order).cast("bigint").alias("line_no")
+        named = F.lit(table).alias("table_name")
+        judged.select(named, line, "outcome", "reasons", F.col("_blocked_by").alias("blocked_by")).write.parquet(
+            f"{self.root}/_outcomes/_load={seq}"
         )
-        cols = [*[c for c in spec.names if c in batch.columns], order, "outcome", "reasons", "_valid"]
-        bad_rows = batch.where(F.size(RULES) > 0).withColumns(
-            {"outcome": F.lit("quarantined"), "reasons": F.array_sort(RULES), "_valid": F.lit(False)}
+        if len(spec.keys) > 1 or gen is None or supplied:
+            # Line numbers are keys of stored rows only: a quarantined line can be mended and sent again.
+            keys = [F.lit(None).cast("int").alias(c) if gen is not None and c == gen.name and not supplied else F.col(c)
+                    for c in names[:-1]]
+            valid.select(*keys, "_skipped", F.col(order).cast("bigint").alias(LINE)).write.parquet(
+                f"{self.root}/_keystate/{table}/_load={seq}"
+            )
+        judged.where("outcome = 'quarantined'").join(raw, order, "left").select(
+            named, line, "reasons", F.coalesce("_line", "_raw").alias("_line")
+        ).write.parquet(f"{self.root}/_quarantine/_load={seq}")
+        judged.where("outcome = 'stored'").select(*spec.names, F.col(order).cast("bigint").alias(LINE)).write.parquet(
+            f"{self.table_path(table)}/_load={seq}"
         )
-        every = judged.withColumn("_valid", F.lit(True)).select(*cols).unionByName(bad_rows.select(*cols))
-        every = every.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            opath = f"{self.root}/_outcomes/_load={seq}"
-            every.select(
-                F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "outcome", "reasons"
-            ).write.parquet(opath)
-            kpath = f"{self.root}/_keystate/{table}/_load={seq}"
-            if key_cols:
-                every.where(F.col("_valid")).select(
-                    *key_cols, (F.col("outcome") == "skipped").alias("_skipped")
-                ).write.parquet(kpath)
-            qpath = f"{self.root}/_quarantine/_load={seq}"
-            every.where(F.col("outcome") == "quarantined").join(raw, order).select(
-                F.lit(table).alias("table_name"), F.col(order).cast("bigint").alias("line_no"), "reasons", "_line"
-            ).write.parquet(qpath)
-            dpath = f"{self.table_path(table)}/_load={seq}"
-            every.where(F.col("outcome") == "stored").select(*spec.names).write.parquet(dpath)
-            counts = self.outcomes(seq).groupBy("outcome").count().collect()
-        finally:
-            every.unpersist()
-        n = {r["outcome"]: int(r["count"]) for r in counts}
-        offered = sum(n.values())
-        result = LoadResult(table, offered, n.get("skipped", 0), n.get("stored", 0), False, seq)
-        last = lines.agg(F.max(order)).first()[0] if gen is not None else None
-        self._record(result, run, max(self.next_key(table, journal), int(last or 0) + 1))
+        n = {r["outcome"]: int(r["count"]) for r in self.outcomes(seq).groupBy("outcome").count().collect()}
+        result = LoadResult(table, sum(n.values()), n.get("skipped", 0), n.get("stored", 0), False, seq)
+        drawn = counter if gen is None or supplied or last is None else max(counter, int(last) + 1)
+        self._record(result, run, drawn, supplied, seen=max(seen, int(last or 0)), waits=bool(waits))
         self._publish(table, seq)
         return result
 
     @staticmethod
-    def _key_columns(spec: Table) -> list[str]:
-        cols = set(spec.conflict_target() or ())
-        for k in spec.checked_keys():
-            cols |= set(k)
-        return [c for c in spec.names if c in cols]
+    def _with_reasons(rows: DataFrame, violations: list[DataFrame], order: str) -> DataFrame:
+        """Add the rules of ``violations`` to the rows' own."""
+        if not violations:
+            return rows
+        found = violations[0]
+        for more in violations[1:]:
+            found = found.unionByName(more)
+        found = found.groupBy(order).agg(F.collect_set("rule").alias("_found"))
+        return rows.join(found, order, "left").withColumn(
+            RULES, F.coalesce(F.concat(RULES, "_found"), F.col(RULES))
+        ).drop("_found")
+
+    def _with_orphans(self, rows, spec, order, parents, journal, arriving) -> tuple[DataFrame, bool]:
+        """Add broken references to the rows' rules, and ``_waits`` where a parent may still come."""
+        given = parents is not None
+        parents = parents if given else self._parents(spec, journal)
+        if not given:
+            # A stream that has not begun has no keys yet, but its table counts as loaded.
+            parents |= {fk.column: self.keys(fk.parent) for fk in spec.foreign_keys if fk.parent in arriving}
+        orphans, early = [], []
+        for fk in spec.foreign_keys:
+            if fk.column not in parents:
+                continue
+            found = orphan_violations(rows, fk.column, parents[fk.column], order)
+            orphans.append(found.drop("value"))
+            if fk.parent in arriving and not given:
+                early.append(found.where(F.col("value") > self._seen(journal, fk.parent)).select(order))
+                waiting = self._waiting(fk.parent, order, None, journal)
+                if waiting is not None:
+                    early.append(found.join(waiting.select(F.col(order).alias("value")), "value").select(order))
+        if not early:
+            return self._with_reasons(rows, orphans, order), False
+        lines = early[0]
+        for more in early[1:]:
+            lines = lines.unionByName(more)
+        flagged = rows.join(lines.distinct().withColumn("_early", F.lit(True)), order, "left")
+        flagged = written(flagged.withColumn("_waits", F.coalesce("_early", F.lit(False))).drop("_early"), "references")
+        settled = self._with_reasons(flagged.where("not _waits"), orphans, order)
+        return settled.unionByName(flagged.where("_waits")), True
+
+    @staticmethod
+    def _seen(journal: list[dict], table: str) -> int:
+        """The last line of a table that any batch had."""
+        return max((j.get("seen", 0) for j in journal if j["table_name"] == table), default=0)
+
+    def _waiting_path(self, table: str, seq: int) -> str:
+        return f"{self.root}/_waiting/{table}/_load={seq}"
+
+    def _waiting(self, table: str, order: str, schema: T.StructType | None, journal: list[dict]) -> DataFrame | None:
+        """Lines of a table that wait for a parent, as its last batch left them; without a schema, only their numbers."""
+        last = [j for j in journal if j["table_name"] == table][-1:]
+        if not last or not last[0].get("waits"):
+            return None
+        schema = schema or T.StructType([T.StructField(order, T.LongType())])
+        return self.spark.read.schema(schema).parquet(self._waiting_path(table, last[0]["seq"]))
 
     def key_state(self, table: str) -> DataFrame:
         """Key values of the valid lines earlier quarantining batches judged, with their skip flag.
@@ -438,24 +524,26 @@ class Dataset:
         lines, whether those were stored or quarantined.
         """
         spec = self.model[table]
-        cols = self._key_columns(spec)
-        fields = [spec.schema[c] for c in cols] + [T.StructField("_skipped", T.BooleanType())]
-        schema = T.StructType([*fields, T.StructField("_load", T.LongType())])
-        path = f"{self.root}/_keystate/{table}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], T.StructType(fields))
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return df.where(F.col("_load").isin(self._finished(table))).drop("_load")
+        cols = dict.fromkeys(c for key in spec.keys for c in key)
+        fields = [*[spec.schema[c] for c in cols], T.StructField("_skipped", T.BooleanType()), T.StructField(LINE, T.LongType())]
+        return self._parts(f"{self.root}/_keystate/{table}", fields, self._finished(table))
 
-    def outcomes(self, seq: int | None = None) -> DataFrame:
-        """Per-line outcomes of quarantining loads (one batch, or all)."""
-        schema = "table_name string, line_no bigint, outcome string, reasons array<string>, _load bigint"
-        path = f"{self.root}/_outcomes"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema).drop("_load")
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        df = df.where(F.col("_load").isin(self._finished() if seq is None else [seq]))
-        return df.drop("_load")
+    def outcomes(self, seq: int | None = None, blocked: bool = False) -> DataFrame:
+        """Per-line outcomes of quarantining loads (one batch, or all).
+
+        With ``blocked``, ``blocked_by`` names the kept line that a line lost to,
+        where rows are skipped on any of several keys.
+        """
+        fields = T._parse_datatype_string(
+            "table_name string, line_no bigint, outcome string, reasons array<string>, blocked_by bigint"
+        ).fields
+        df = self._parts(f"{self.root}/_outcomes", fields, self._finished() if seq is None else [seq])
+        return df if blocked else df.drop("blocked_by")
+
+    def quarantine(self) -> DataFrame:
+        """Quarantined lines with their reasons and, as JSON, their raw content."""
+        fields = T._parse_datatype_string("table_name string, line_no bigint, reasons array<string>, _line string").fields
+        return self._parts(f"{self.root}/_quarantine", fields, self._finished())
 
     def load_valid(
         self,

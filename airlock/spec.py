@@ -103,46 +103,38 @@ class Table:
         """Primary key, then alternate unique keys."""
         return (self.primary_key,) + tuple(self.unique)
 
-    def conflict_target(self) -> tuple[str, ...] | None:
-        """Columns whose collision skips a row, or None when nothing is skipped.
+    def conflict_keys(self, fresh: bool = True) -> tuple[tuple[str, ...], ...]:
+        """Keys whose collision skips a row.
 
-        An untargeted clause resolves to the table's only key that is not
-        freshly generated; a fresh key never collides, so a table keyed only
-        by one skips nothing.  Several candidate keys are refused: each row's
-        fate would then depend on earlier skips.
+        That is the named target, or, for an untargeted clause, every key that
+        can collide.  A generated key cannot while it is ``fresh``: drawn for
+        every row, into a table that holds no other keys.
         """
         if self.on_conflict is None:
-            return None
+            return ()
         if self.on_conflict == ANY_KEY:
-            gen = self.generated_key
-            candidates = [k for k in self.keys if not (gen and k == (gen.name,))]
-            if not candidates:
-                return None
-            if len(candidates) > 1:
-                raise ValueError(
-                    f"{self.name}: an untargeted conflict clause needs a single unique key; name a target"
-                )
-            return self.ordered(candidates[0])
+            return tuple(self.ordered(k) for k in self.keys if not (fresh and self._is_generated(k)))
         target = self.ordered(self.on_conflict)
         if target not in {self.ordered(k) for k in self.keys} or len(target) != len(self.on_conflict):
             raise ValueError(f"{self.name}: conflict target {self.on_conflict} is not a declared key")
-        return target
+        return (target,)
+
+    def conflict_target(self, fresh: bool = True) -> tuple[str, ...] | None:
+        """The one key whose collision skips a row, or None when nothing is skipped."""
+        keys = self.conflict_keys(fresh)
+        if len(keys) > 1:
+            raise ValueError(f"{self.name}: an untargeted conflict clause needs a single unique key; name a target")
+        return keys[0] if keys else None
 
     def checked_keys(self, fresh: bool = True) -> tuple[tuple[str, ...], ...]:
-        """Keys tested for repeats on unskipped rows: all but the conflict target.
+        """Keys tested for repeats on unskipped rows: all that neither skip rows nor are ``fresh``."""
+        skipping = self.conflict_keys(fresh)
+        keys = [self.ordered(k) for k in self.keys if not (fresh and self._is_generated(k))]
+        return tuple(k for k in keys if k not in skipping)
 
-        A generated key is left out while it is ``fresh``: drawn for every
-        row, into a table that holds no supplied keys.
-        """
-        target = self.conflict_target()
+    def _is_generated(self, key) -> bool:
         gen = self.generated_key
-        out = []
-        for k in self.keys:
-            k = self.ordered(k)
-            if k == target or (fresh and gen is not None and k == (gen.name,)):
-                continue
-            out.append(k)
-        return tuple(out)
+        return gen is not None and tuple(key) == (gen.name,)
 
 
 @dataclass(frozen=True)

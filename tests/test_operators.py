@@ -73,7 +73,7 @@ def test_number_rows_matches_sorting_when_order_has_gaps(spark):
     rng = random.Random(7)
     orders = rng.sample(range(1, 10_000), 3_000)
     df = spark.createDataFrame([(o,) for o in orders], "o long")
-    got = {r["o"]: r["_pos"] for r in number_rows(df, "o", start=5, rows_per_bucket=200).df.collect()}
+    got = {r["o"]: r["_pos"] for r in number_rows(df, "o", start=5).df.collect()}
     assert got == {o: i + 5 for i, o in enumerate(sorted(orders))}
 
 
@@ -82,7 +82,7 @@ def test_number_rows_spreads_a_line_resent_for_a_third_of_the_rows(spark):
     rows = [(o, f"v{o}") for o in range(1, 1001) if o != 50] + [(o, f"v{o}") for o in range(1, 400, 7)]
     rows += [(50, "v50")] * 700
     df = spark.createDataFrame(rows, "o long, v string").repartition(8)
-    out = number_rows(df, "o", start=1, rows_per_bucket=64).df.collect()
+    out = number_rows(df, "o", start=1).df.collect()
     got = sorted((r["_pos"], r["o"], r["v"]) for r in out)
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
     assert [(o, v) for _, o, v in got] == sorted(rows)
@@ -182,7 +182,7 @@ def test_skip_and_number_match_a_row_by_row_model(spark, lines, parts):
         by_line.setdefault(n, key)
     rows = [(n, by_line[n]) for n, _ in lines]
     df = spark.createDataFrame(rows, "n long, k string").repartition(parts)
-    numbered = number_rows(df, "n", rows_per_bucket=5).df
+    numbered = number_rows(df, "n").df
     got = sorted((r["_pos"], r["n"], r["k"], r["_skipped"]) for r in flag_skipped(numbered, ["k"], "_pos").collect())
     seen, expected = set(), []
     for pos, (n, k) in enumerate(sorted(rows, key=lambda r: r[0]), start=1):
