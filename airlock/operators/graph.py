@@ -49,7 +49,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """``(node, component)``: the smallest node id of each node's undirected component.
 
     Every node starts labelled with itself; each round a node takes the
-    smallest label among itself and its neighbours, until no label changes.
+    smallest label among itself and its neighbours, then that label's own
+    label, so that long paths shorten quickly, until no label changes.
     A node with no edge is its own component.
     """
     work_dir(nodes.sparkSession)
@@ -64,6 +65,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
             labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
             .join(labels.select("node"), "node", "left_semi")
         ).checkpoint(eager=True)
+        beyond = updated.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+        updated = updated.join(beyond, "component").select("node", F.col("_next").alias("component")).checkpoint(eager=True)
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")
         )

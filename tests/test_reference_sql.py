@@ -2,10 +2,10 @@
 
 import pytest
 
-from airlock.plans import checks, reports, rules, loads, merge
+from airlock.plans import checks, loads, merge, profiles, reports, rules, service
 from tests.oracle import assert_same, duck
 
-MODULES = (checks, reports, rules, loads, merge)
+MODULES = (checks, reports, rules, loads, merge, profiles, service)
 CASES = sorted(
     {
         (name[: -len("_SQL")].lower(), mod)
