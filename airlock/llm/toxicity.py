@@ -27,6 +27,8 @@ SLOT_BITS = 20
 FEATURES = 800
 #: Labelled texts that the model is fitted on, about; more are left out by a hash of their id.
 MOST_TRAINING_TEXTS = 16_000
+#: Longer texts, in bytes, are not trained on.
+LONGEST_TRAINING_TEXT = 1 << 20
 THRESHOLD = 0.3
 
 
@@ -133,20 +135,31 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 3.0, steps: int = 1
 def train(
     docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic"
 ) -> Model:
-    """Fit on the labelled rows of ``docs``, or on about ``MOST_TRAINING_TEXTS`` of them.
+    """Fit in one task on the labelled rows of ``docs``, or on about ``MOST_TRAINING_TEXTS`` of them.
 
-    Rows with a null id, text or label are left out.  Without any row left,
-    every score is one half.
+    Rows with a null id, text or label are left out; repeated rows count each
+    time.  Without any row left, every score is one half.
     """
     labels = labels.where(F.col(id).isNotNull() & F.col(label).isNotNull()).select(id, label)
     chosen = labels.where(share(id, min(1.0, MOST_TRAINING_TEXTS / max(1, labels.count())), 11))
     rows = (
-        docs.where(F.col(text).isNotNull()).select(id, text)
-        .join(F.broadcast(chosen), id).select(id, text, label).toArrow().sort_by(id)
+        docs.where(F.octet_length(text) <= LONGEST_TRAINING_TEXT).select(id, text)
+        .join(F.broadcast(chosen), id).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
     )
-    if not len(rows):
-        return Model(np.full(1 << SLOT_BITS, -1, np.int32), np.zeros(1), 0.0)
-    return fit(rows[text].combine_chunks(), rows[label].to_numpy())
+
+    def fitted(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id")
+        model = fit(rows["text"].combine_chunks(), rows["label"].to_numpy())
+        slots = np.flatnonzero(model.feature >= 0)
+        weights = model.weight[model.feature[slots]]
+        return pa.table({"slots": [slots.tolist()], "weights": [weights.tolist()], "bias": [model.bias]})
+
+    found = rows.groupBy().applyInArrow(fitted, "slots array<long>, weights array<double>, bias double").first()
+    feature = np.full(1 << SLOT_BITS, -1, np.int32)
+    if found is None:
+        return Model(feature, np.zeros(1), 0.0)
+    feature[found.slots] = np.arange(len(found.slots))
+    return Model(feature, np.array(found.weights), found.bias)
 
 
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text", score: str = "score") -> DataFrame:
