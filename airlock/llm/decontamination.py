@@ -3,7 +3,8 @@
 An item that may differ in ``k`` edits is cut into ``k + 1`` pieces: at least
 one of them must stand in the document unchanged.  All pieces are searched at
 once, and where one is found, the item is compared with the text around it by
-Myers' bit-parallel edit distance.
+Myers' bit-parallel edit distance.  Short items may not differ at all, and
+must not begin or end within a word.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from airlock.llm.tables import table
 
 #: Characters of an item for each edit allowed.
 CHARS_PER_EDIT = 20
-#: Shorter items turn up by chance in clean texts and are not searched.
-LEAST_CHARS = 25
+#: Shorter items are searched without edits, as whole words.
+EDITED_CHARS = 25
 #: Characters of items that one pass over the documents searches.
 PASS_CHARS = 4_000_000
 
@@ -49,6 +50,16 @@ def distance(item: str, text: str) -> int:
     return best
 
 
+def allowed(item: str) -> int:
+    """The edits that an item may have."""
+    return len(item) // CHARS_PER_EDIT if len(item) >= EDITED_CHARS else 0
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on before ``start`` or after ``end``."""
+    return not any(0 < cut < len(text) and text[cut - 1].isalnum() and text[cut].isalnum() for cut in (start, end))
+
+
 class Search:
     """Searches texts for a set of items at once."""
 
@@ -56,7 +67,7 @@ class Search:
         self.items = items
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, item in enumerate(items):
-            parts = len(item) // CHARS_PER_EDIT + 1
+            parts = allowed(item) + 1
             cuts = [len(item) * k // parts for k in range(parts + 1)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(item[a:b], []).append((number, a))
@@ -72,11 +83,13 @@ class Search:
         for end, (length, owners) in self.pieces.iter(text):
             for number, offset in owners:
                 start, item = end + 1 - length - offset, self.items[number]
-                edits = len(item) // CHARS_PER_EDIT
+                edits = allowed(item)
                 # Pieces of one unedited stretch all point to the same start.
                 if best.get(number) == 0 or tried.get(number) == start:
                     continue
                 tried[number] = start
+                if len(item) < EDITED_CHARS and not whole_words(text, start, end + 1):
+                    continue
                 around = text[max(0, start - edits) : start + len(item) + edits]
                 edited = 0 if item in around else distance(item, around)
                 if edited <= min(edits, best.get(number, edits)):
@@ -90,7 +103,7 @@ def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[pa.Arr
     ids, items, size = [], [], 0
     for row in benchmark.select(item, text).toLocalIterator():
         content = plain(row[1])
-        if len(content) < LEAST_CHARS:
+        if not content:
             continue
         ids.append(row[0])
         items.append(content)
@@ -112,8 +125,9 @@ def matches(
     """The documents that hold a benchmark item: one row per pair, with the ``edits`` between them.
 
     Case and white space don't count, and one edit in ``CHARS_PER_EDIT``
-    characters is allowed.  Null texts and items under ``LEAST_CHARS``
-    characters match nothing.  Repeated documents and items are all reported.
+    characters is allowed, none in items under ``EDITED_CHARS`` characters.
+    These match as whole words only, so an item of one common word matches
+    every text that has it.  Null and blank texts and items match nothing.  Repeated documents and items are all reported.
     The documents are read once for each ``PASS_CHARS`` characters of items.
     """
     schema = f"`{id}` {docs.schema[id].dataType.simpleString()}, `{item}` {benchmark.schema[item].dataType.simpleString()}, edits int"

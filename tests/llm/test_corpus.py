@@ -134,11 +134,20 @@ def test_edit_distance_and_matches(spark, docs, texts):
     items = spark.createDataFrame([(1, item), (2, edited.upper()), (3, None), (4, "x"), (5, "not in any of the documents here")], "item_id long, text string")
     found = matches(docs, items)
     rows = {(r.doc_id, r.item_id): r.edits for r in found.collect()}
-    assert rows[25, 1] == 0 and rows[25, 2] == 1 and {i for _, i in rows} == {1, 2}
+    assert rows[25, 1] == 0 and rows[25, 2] == 1 and {i for _, i in rows} == {1, 2, 4}
+    assert {d for d, i in rows if i == 4} == {texts.index("x")}
     left = {r.doc_id for r in without_matches(docs, items).collect()}
     assert left == set(range(len(texts))) - {d for d, _ in rows}
 
 
+def test_short_items_match_as_whole_words(spark):
+    texts = ["So: who  wrote HAMLET?", "who wrote hamlets?", "who wrote hamlet", "who wrote hamlt?", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, None), (3, " "), (4, "hamlet?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in matches(docs, items).collect()} == {(0, 1, 0), (2, 1, 0), (0, 4, 0)}
+    assert {r.doc_id for r in without_matches(docs, items).collect()} == {1, 3, 4, 5}
+
+
 def test_scores_of_texts(docs, texts):
     split = [[*(t or "").encode().lower().split(), None] for t in texts]
     seen = Counter(w for i, words in enumerate(split) if i % 5 for w in words)
