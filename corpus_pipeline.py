@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before kept, and
 the folder of the input tables.  Its result is written as Parquet and read
 again, so a lost executor never sets back more than one stage.
+
+Rows are told apart by id and text together, so different texts that share an
+id, or have none, are documents of their own.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from airlock.session import work_dir
 
 #: Weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: Column that tells rows apart while a stage works.
+KEY = "row key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,13 +38,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text; rows that repeat an id and its text go as well."""
-    copies = exact_copies(docs).where("group_size > 1").select("doc_id", "kept").distinct()
-    return _without(docs, copies.where("not kept")).dropDuplicates(["doc_id", "text"])
+    copies = exact_copies(_keyed(docs), id=KEY).where("not kept")
+    return _without(docs, copies).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles."""
-    return _without(docs, near_copies(docs).where("component_id <> doc_id"))
+    return _without(docs, near_copies(_keyed(docs), id=KEY).where(F.col("component_id") != F.col(KEY)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,22 +56,26 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the mix out: one row each time a document is taken, cut where its quota ends.
 
     ``taken`` is the number of words of the row.  Documents that the mix
-    leaves out have no row, and neither have rows without an id.
+    leaves out have no row.
     """
     taken = (
-        mixed_words(docs, SOURCE_WEIGHTS).where("taken > 0")
-        .select("doc_id", "size", F.col("taken").alias("total")).dropDuplicates(["doc_id"])
+        mixed_words(_keyed(docs), SOURCE_WEIGHTS, id=KEY).where("taken > 0")
+        .select(KEY, "size", F.col("taken").alias("total")).dropDuplicates([KEY])
     )
     rounds = F.sequence(F.lit(0), F.ceil(F.col("total") / F.col("size")) - 1)
-    rows = docs.join(taken, "doc_id").withColumn("round", F.explode(rounds))
+    rows = _keyed(docs).join(taken, KEY).withColumn("round", F.explode(rounds))
     here = F.least("size", F.col("total") - F.col("round") * F.col("size")).cast("int")
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1))
     text = F.when(here < F.col("size"), F.array_join(F.slice(words, F.lit(1), here), " ")).otherwise(F.col("text"))
     return rows.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], here.cast("long").alias("taken"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _keyed(docs).join(dropped.select(KEY).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 STAGES = [
