@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlock.llm.links import components
-from airlock.llm.tables import table
+from airlock.llm.links import joined
+from airlock.llm.tables import stored, table
 from airlock.llm.textbytes import LOWER, blocks, byte_values, mixed, span_hashes, words
 
 #: How much more an inverted list costs than a subset, as single shingles are shared more often.
@@ -183,24 +183,20 @@ def near_copies(
                 )
 
     schema = ", ".join([f"id {id_type}, node long, n long, sketch binary", *[f"{c} long" for c in SLOTS]])
-    members = rows.mapInArrow(described, schema).checkpoint()
+    members = stored(rows.mapInArrow(described, schema))
     lists = _lists(known, size, percent)
-    nodes = (
+    nodes = stored(
         members.where("id is not null").join(lists.select("node").distinct(), "node", "left_semi")
-        .groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "sketch", *SLOTS)]).checkpoint()
+        .groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "sketch", *SLOTS)])
     )
 
-    links = None
     labels = nodes.select("node", F.col("node").alias("label"))
     for turn in range(PIVOT_ROUNDS + 1):
         labelled = lists.join(labels, "node")
         candidates = _with_pivots(labelled, turn) if turn < PIVOT_ROUNDS else _across(labelled, nodes, percent)
-        found = _similar(candidates, nodes.drop(*SLOTS), known, size, percent)
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        labels = nodes.join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+        labels = joined(labels, _similar(candidates, nodes.drop(*SLOTS), known, size, percent))
 
-    linked = members.where("id is not null and n > 0").join(groups, "node", "left")
+    linked = members.where("id is not null and n > 0").join(labels, "node", "left")
     linked = linked.select("id", F.coalesce("label", "node").alias("label"), "n")
     smallest = linked.groupBy("label").agg(F.min("id").alias("component_id"))
     alone = members.where("id is null or n = 0").select("id", F.col("n").alias("n_shingles"), F.col("id").alias("component_id"))
@@ -245,9 +241,9 @@ def _lists(rows: DataFrame, size: int, percent: int) -> DataFrame:
                     [pa.array(own.view(np.int64)), pa.array(node.view(np.int64)[owner])], ["key", "node"]
                 )
 
-    found = rows.select("text").mapInArrow(keyed, "key long, node long").checkpoint()
+    found = stored(rows.select("text").mapInArrow(keyed, "key long, node long"))
     shared = found.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("key")
-    return found.join(shared, "key").distinct().checkpoint()
+    return stored(found.join(shared, "key").distinct())
 
 
 def _with_pivots(lists: DataFrame, turn: int) -> DataFrame:
@@ -313,10 +309,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, per
     def side(of: DataFrame, name: str) -> DataFrame:
         return of.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in of.columns])
 
-    likely = (
+    likely = stored(
         pairs.join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
         .mapInArrow(sifted, "a long, b long, id_a {0}, id_b {0}".format(nodes.schema["id"].dataType.simpleString()))
-        .checkpoint()
     )
     slot = F.pmod(F.xxhash64("id"), F.lit(SIEVE_SLOTS)).alias("slot")
     wanted = likely.select(F.explode(F.array("id_a", "id_b")).alias("id")).select(slot).distinct()
@@ -324,9 +319,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, per
         rows.withColumn("slot", slot).join(F.broadcast(wanted), "slot", "left_semi").select("text")
         .mapInArrow(texts, "node long, text string").dropDuplicates(["node"])
     )
-    return (
+    return stored(
         likely.select("a", "b").join(side(contents, "a"), "a").join(side(contents, "b"), "b")
-        .mapInArrow(compared, "a long, b long").checkpoint()
+        .mapInArrow(compared, "a long, b long")
     )
 
 
