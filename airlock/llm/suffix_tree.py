@@ -44,6 +44,9 @@ BLOCK_BYTES = 1 << 22
 #: Bytes of text that ask the subtrees together.
 PORTION_BYTES = 3 << 23
 
+#: Grams that are hashed at a time.
+GRAMS_AT_ONCE = 1 << 19
+
 _BYTE = np.uint64(8)
 _TOP_GRAM = np.uint64((1 << 8 * (TOP + 1)) - 1)
 
@@ -76,14 +79,16 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal keys."""
+    """Sum the counts of equal keys.  Empties both lists, so that their arrays don't stay in memory."""
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys)
-    keys = keys[order]
-    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
-    return keys[new], np.add.reduceat(counts[order], new) if len(new) else counts
+    key, count = np.concatenate(keys), np.concatenate(counts)
+    keys.clear(), counts.clear()
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    del order
+    new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, int)
+    return key[new], np.add.reduceat(count, new, dtype=count.dtype) if len(new) else count
 
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,15 +211,23 @@ def asked(column: pa.ChunkedArray, subtrees: int) -> tuple[np.ndarray, np.ndarra
         for _, _, data, bounds in canonical(chunk):
             key, count = np.unique(grams(data, bounds).byteswap(), return_counts=True)
             keys.append(key)
-            counts.append(count)
+            counts.append(count.astype(np.uint32))
+            del key, count
             if len(keys) > 2:
                 key, count = _tally(keys, counts)
                 keys, counts = [key], [count]
-    key, count = _tally(keys, counts)
-    gram = key.byteswap()
-    group = (mixed((gram & _TOP_GRAM << _BYTE) >> _BYTE) % np.uint64(subtrees)).astype(np.int32)
+                del key, count
+    gram, count = _tally(keys, counts)
+    gram.byteswap(inplace=True)
+    group = np.empty(len(gram), np.int32)
+    for at in range(0, len(gram), GRAMS_AT_ONCE):
+        part = gram[at : at + GRAMS_AT_ONCE]
+        group[at : at + GRAMS_AT_ONCE] = mixed((part & _TOP_GRAM << _BYTE) >> _BYTE) % np.uint64(subtrees)
     order = np.argsort(group, kind="stable")
-    return gram[order], count[order], np.searchsorted(group[order], np.arange(subtrees + 1))
+    begins = np.cumsum([0, *np.bincount(group, minlength=subtrees)])
+    del group
+    gram = gram[order]
+    return gram, count[order], begins
 
 
 def gram_scores(portions: DataFrame, tree: Tree, subtrees: int) -> DataFrame:
