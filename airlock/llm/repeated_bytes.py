@@ -54,43 +54,55 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
 
 def nearest_smaller(values: np.ndarray) -> np.ndarray:
     """For each value the place of the nearest smaller one before it, -1 if there is none."""
-    found = np.arange(len(values)) - 1
-    left = np.flatnonzero(found >= 0)
-    while len(left := left[values[found[left]] >= values[left]]):
+    found = np.arange(-1, len(values) - 1, dtype=np.int32)
+    left = np.flatnonzero(values[:-1] >= values[1:]) + 1
+    while len(left):
         found[left] = found[found[left]]
         left = left[found[left] >= 0]
+        left = left[values[found[left]] >= values[left]]
     return found
 
 
-def string_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The rank of the ``length`` bytes from each start on, by doubling; equal strings have equal ranks."""
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct ones, in 32 bits."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    steps = np.zeros(len(keys), np.uint32)
+    steps[1:] = keys[1:] != keys[:-1]
+    rank = np.empty(len(keys), np.uint32)
+    rank[order] = np.cumsum(steps, dtype=np.uint32)
+    return rank
+
+
+def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """The rank of the ``length`` bytes from each place on, by doubling; equal strings have equal ranks."""
     padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
     keys = np.zeros(len(data) + length, np.uint64)
     for k in range(8):
-        keys = (keys << np.uint64(8)) | padded[k : k + len(keys)]
-    done = 8
-    rank = np.unique(keys, return_inverse=True)[1]
+        keys <<= np.uint64(8)
+        keys |= padded[k : k + len(keys)]
+    done, rank = 8, dense_ranks(keys)
     while done < length:
         step = min(done, length - done)
-        pairs = (rank[: len(rank) - step].astype(np.uint64) << np.uint64(32)) | rank[step:].astype(np.uint64)
-        rank, done = np.unique(pairs, return_inverse=True)[1], done + step
-    return rank[starts]
+        keys = rank[: len(rank) - step].astype(np.uint64)
+        keys <<= np.uint64(32)
+        keys |= rank[step:]
+        rank, done = dense_ranks(keys), done + step
+    return rank
 
 
-def has_factor(rank: np.ndarray, previous: bool = True) -> np.ndarray:
+def has_factor(rank: np.ndarray) -> np.ndarray:
     """Whether the longest previous factor at each start is as long as the strings ranked, or longer.
 
     ``rank`` has the ranks of the strings in text order.  A previous factor
-    is a string that also begins at an earlier start; with ``previous``
-    false, at a later one.
+    is a string that also begins at an earlier start.
     """
-    position = np.arange(len(rank)) if previous else -np.arange(len(rank))
-    suffixes = np.lexsort((position, rank))
-    rank, position = rank[suffixes], position[suffixes]
-    before = nearest_smaller(position)
-    after = len(position) - 1 - nearest_smaller(position[::-1])[::-1]
+    suffixes = np.argsort(rank, kind="stable").astype(np.int32)
+    rank = rank[suffixes]
+    before = nearest_smaller(suffixes)
     found = (before >= 0) & (rank[before] == rank)
-    known = after < len(position)
+    after = len(rank) - 1 - nearest_smaller(suffixes[::-1])[::-1]
+    known = after < len(rank)
     found[known] |= rank[after[known]] == rank[known]
     result = np.zeros(len(rank), bool)
     result[suffixes] = found
@@ -180,16 +192,16 @@ def without_repeated_bytes(
         parts = group["content"].to_pylist()
         ends = np.cumsum([0, *map(len, parts)])
         counts = np.diff(ends) - length + 1
-        owner = np.repeat(np.arange(len(parts)), counts)
-        offset = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
         data = np.frombuffer(b"".join(parts), np.uint8)
-        rank = string_ranks(data, ends[owner] + offset, length)
+        # Strings are numbered without those that would run across stretches.
+        string = np.arange(counts.sum(), dtype=np.int32)
+        rank = string_ranks(data, length)[string + np.repeat((ends[:-1] - np.cumsum(counts) + counts).astype(np.int32), counts)]
         repeated = has_factor(rank)
         if not keep_first:
-            repeated |= has_factor(rank, previous=False)
+            repeated |= has_factor(rank[::-1])[::-1]
         # A run ends where its stretch does.
-        spread = np.zeros(len(owner) + len(parts), bool)
-        spread[np.arange(len(owner)) + owner] = repeated
+        spread = np.zeros(len(string) + len(parts), bool)
+        spread[string + np.repeat(np.arange(len(parts), dtype=np.int32), counts)] = repeated
         begin, end = _runs(spread)
         own = np.searchsorted(np.cumsum(counts + 1), begin, "right")
         base = (np.cumsum(counts + 1) - counts - 1)[own]
