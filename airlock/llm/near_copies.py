@@ -7,8 +7,8 @@ shingles, which tell texts apart better than single shingles.  Large sets would
 need too many of these and go to inverted lists of their first shingles.  The
 size that parts small from large is where the subsets begin to cost more.
 
-Each list is first compared with one of its sets, which joins most of a group of
-copies.  After that only sets of different groups are compared.  Parity
+Each list is first compared with one of its sets, then each part of it with one of
+the part's, which joins most of a group of copies.  After that only sets of different groups are compared.  Parity
 sketches rule most pairs out before any text is moved.  Equal sets count as one
 throughout.
 """
@@ -35,8 +35,10 @@ LEVELS = (2, 32, 1024)
 #: Bits, as a power of two, that note for each level which shingles reached it.  They are sent to all tasks.
 #: Shingles that share a bit only change the order.
 LEVEL_BITS = 25
-#: Comparisons of each list with one of its sets before all others.
+#: Comparisons with single sets before all others.
 PIVOT_ROUNDS = 2
+#: Sets of a list that are compared with the same one, on average, from the second comparison on.
+PART = 8
 #: Columns of 64 slots each of a sketch of fixed size, which rules out pairs while lists are joined.
 SLOTS = [f"slots_{i}" for i in range(8)]
 #: Slots of the sieve that picks the texts to compare; it is broadcast.
@@ -247,10 +249,22 @@ def _lists(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _with_pivots(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one set of each list with the sets of other groups in it."""
+    """Pairs of one set of each list with the sets of other groups in it.
+
+    After the first turn, lists are cut into parts with a set of their own to
+    compare with.  A text's lists are cut differently, so it meets many others.
+    This joins groups whose texts are similar to some of the others only.
+    """
+    part = F.lit(0)
+    if turn:
+        parts = F.ceil(F.count("*") / PART).alias("parts")
+        several = lists.groupBy("key").agg(parts, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        lists = lists.join(several, "key")
+        part = F.pmod(F.xxhash64("node", "key", F.lit(turn)), "parts")
+    lists = lists.select("key", part.alias("part"), "node", "label")
     pivot = F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn)))
-    pivots = lists.groupBy("key").agg(pivot.alias("pivot"))
-    return _pairs(lists.join(pivots, "key").where("label <> pivot.label"), "pivot.node")
+    pivots = lists.groupBy("key", "part").agg(pivot.alias("pivot"))
+    return _pairs(lists.join(pivots, ["key", "part"]).where("label <> pivot.label"), "pivot.node")
 
 
 def _across(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
