@@ -8,12 +8,15 @@ grow with the number of tickets.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlock.operators.graph import connected_components, shortest_hops
+from airlock.operators.journeys import earliest_arrivals as arrivals_from
 from airlock.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from airlock.plans.reports import _passenger_routes, _ticket_routes
+from airlock.plans.reports import _passenger_routes, _ticket_routes, _trips
 from airlock.plans.rules import AirlineFeeds
 
 
@@ -49,6 +52,27 @@ def airport_components(spark: SparkSession, feed_dir: str) -> DataFrame:
     return labels.select(F.col("node").alias("airport_id"), F.col("component").cast("bigint"))
 
 
+def earliest_arrivals(
+    spark: SparkSession,
+    feed_dir: str,
+    start: datetime = datetime(2026, 7, 1, tzinfo=UTC),
+    transfer_minutes: int = 45,
+) -> DataFrame:
+    """The earliest arrival at every airport from every other one, for journeys that begin at ``start`` or later.
+
+    Cancelled trips and those without a route, both airports or valid times are
+    left out.  Free places play no part.
+    """
+    feeds = AirlineFeeds(spark, feed_dir)
+    routes = feeds.raw("flights").select(
+        F.col("line_no").alias("flight_id"), F.col("dep_airport_id").alias("src"), F.col("arr_airport_id").alias("dst")
+    )
+    trips = _trips(feeds).where("departure < arrival and not status <=> 'Cancelled'")
+    trips = trips.join(routes.where("src is not null and dst is not null"), "flight_id")
+    found = arrivals_from(trips.select("src", "dst", "departure", "arrival"), start, transfer_minutes)
+    return found.select(F.col("origin").cast("int"), F.col("destination").cast("int"), "arrival")
+
+
 def approx_distinct_passengers_per_route(spark: SparkSession, feed_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct passengers per route (HyperLogLog++, relative standard error ``rsd``)."""
     links = _passenger_routes(AirlineFeeds(spark, feed_dir))
