@@ -6,13 +6,20 @@ how the rows are spread.  References join the parent's ``line_no``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlock.functions import to_instant
 from airlock.operators.positions import with_positions, written
 from airlock.plans.rules import AirlineFeeds
 
+#: Places of a route that are matched with tickets at a time, as a power of two.
+BLOCK_BITS = 8
+
+
+def _block(place: Column) -> Column:
+    return F.shiftright(place, BLOCK_BITS)
+
 
 def ranked(df: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
     """Add ``name``: how many rows of the same group come before a row, for groups of any size.
@@ -102,16 +109,24 @@ def rebook_cancelled_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
         "place": F.coalesce(F.sum("free").over(before), none), "earlier": F.coalesce(F.sum("moving").over(before), none),
     })
     events = events.withColumn("ahead", F.max(F.when(F.col("line_no").isNull(), F.col("place") - F.col("earlier"))).over(so_far))
-    events = written(events, "places")
+    # Past the last place of its route that any ticket gets, a trip's places don't matter.
+    reached = F.max(F.when(F.col("line_no").isNull(), F.col("earlier") + F.col("ahead") + F.col("moving")))
+    events = written(events.withColumn("reached", reached.over(Window.partitionBy("flight_id"))), "places")
     starts = events.where("line_no is null").select("flight_id", "departure", (F.col("earlier") + F.col("ahead")).alias("start"))
-    open_places = events.where("line_no is not null").select(
-        "flight_id", F.col("line_no").alias("new_instance_id"),
-        F.explode(F.sequence("place", F.col("place") + F.col("free") - 1)).alias("place"),
+    # A trip has a row for each block of places that it reaches into, not for each place.
+    last = F.least(F.col("place") + F.col("free"), "reached") - 1
+    open_places = events.where("line_no is not null and place < reached").select(
+        "flight_id", F.col("line_no").alias("new_instance_id"), F.col("place").alias("first"), last.alias("last"),
+        F.explode(F.sequence(_block(F.col("place")), _block(last))).alias("block"),
     )
     moved = asking.join(starts, ["flight_id", "departure"]).withColumn("place", F.col("start") + F.col("n"))
-    return moved.join(open_places, ["flight_id", "place"], "left").select(
-        "ticket_id", "old_instance_id", "new_instance_id"
-    ).unionByName(stuck).withColumn("old_instance_id", F.col("old_instance_id").cast("int"))
+    moved = moved.withColumn("block", _block(F.col("place"))).alias("moved")
+    # The files of the trips don't tell how many rows they become, so the smaller side isn't sent to all tasks.
+    on = [F.col(f"moved.{c}") == F.col(f"open.{c}") for c in ("flight_id", "block")]
+    found = moved.join(open_places.alias("open").hint("merge"), [*on, F.col("place").between(F.col("first"), F.col("last"))], "left")
+    return found.select("ticket_id", "old_instance_id", "new_instance_id").unionByName(stuck).withColumn(
+        "old_instance_id", F.col("old_instance_id").cast("int")
+    )
 
 
 SEAT_ASSIGNMENT_SQL = """

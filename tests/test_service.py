@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from airlock.plans import sqlparts as S
+from airlock.plans.airline import FEEDS
 from airlock.plans.profiles import passenger_identities
 from airlock.plans.service import rebook_cancelled_trips
 from tests.oracle import duck
@@ -39,6 +40,23 @@ def test_tickets_choose_one_after_another(spark, odd, con):
     assert got == expected and any(new for _, new in got.values())
 
 
+def test_a_trip_may_have_any_number_of_places(spark, tmp_path):
+    """Made-up trips: the next one after the cancelled trip has one place left, the last one as many as an integer holds."""
+    feeds = {
+        "aircraft_models": [(1, "Arrow", "A1", 1), (2, "Bolt", "B1", 2**31 - 1)],
+        "aircrafts": [(1, 1, "T1"), (2, 2, "T2")],
+        "flight_instances": [
+            (n, 1, aircraft, f"2026-05-0{n} 10:00:00+00", f"2026-05-0{n} 12:00:00+00", status)
+            for n, aircraft, status in ((1, 1, "Cancelled"), (2, 1, "Scheduled"), (3, 2, "Scheduled"))
+        ],
+        "tickets": [(n, n, 1, None) for n in (1, 2, 3, 4)],
+    }
+    for name, rows in feeds.items():
+        spark.createDataFrame(rows, FEEDS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r.ticket_id: r.new_instance_id for r in rebook_cancelled_trips(spark, str(tmp_path)).collect()}
+    assert got == {1: 2, 2: 3, 3: 3, 4: 3}
+
+
 def test_persons_are_linked_through_other_lines(spark, odd, con):
     person = {}
 
