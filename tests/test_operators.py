@@ -168,6 +168,8 @@ def test_first_per_key_stream_survives_a_restart(spark):
     first_per_key_stream(spark, flat, schema, ["passport"], sink, ckpt)
     got = sorted((r["line_no"], r["passport"]) for r in spark.read.schema(schema).parquet(sink).collect())
     assert got == [(1, "A"), (2, "B"), (4, None), (6, "C"), (7, None), (9, "D")]
+    # The kept lines alone record the keys: no key costs a state of its own.
+    assert not os.path.exists(f"{ckpt}/state")
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
