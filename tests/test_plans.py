@@ -9,6 +9,7 @@ import inspect
 
 import pytest
 
+from airlock.operators.validate import orphan_violations
 from airlock.plans import checks, network, reports, rules
 
 FORBIDDEN = ("BroadcastNestedLoopJoinExec", "CartesianProductExec", "BatchEvalPythonExec")
@@ -46,3 +47,13 @@ def test_plan_has_no_unscalable_operator(spark, sf001, name, fn):
         assert cls not in FORBIDDEN, (name, cls)
         if cls == "WindowExec" and node.partitionSpec().isEmpty():
             assert _limited(node), (name, "window over all input rows")
+
+
+def test_reference_check_groups_no_parent_keys(spark):
+    """Parent keys may repeat without changing the answer, so no task has to hold them in a table of groups."""
+    rows = spark.createDataFrame([(1, 7), (2, 8), (3, None), (4, 9), (5, 9)], "line_no long, parent_id int")
+    parents = spark.createDataFrame([(7,), (7,), (8,)], "key long")
+    found = orphan_violations(rows, "parent_id", parents, "line_no")
+    assert sorted(r.line_no for r in found.collect()) == [4, 5]
+    grouped = [n for n in _nodes(found._jdf.queryExecution().sparkPlan()) if n.nodeName() == "HashAggregate"]
+    assert len(grouped) == 2  # the two steps that group the references
