@@ -40,7 +40,10 @@ LEAST_DIVERGENCE = 12.0
 SMOOTHING = 4.0
 #: Words of at least this share of all words are scored where the text is read.
 COMMON_WORD = 2e-6
-BLOCK_BYTES = 1 << 22
+#: Bytes of text that are worked on at a time; each takes about 80 bytes of memory.
+BLOCK_BYTES = 1 << 20
+#: Bytes of text in a portion at least.
+LEAST_PORTION_BYTES = 1 << 22
 #: Bytes of text that ask the subtrees together.
 PORTION_BYTES = 3 << 23
 
@@ -213,7 +216,7 @@ def asked(column: pa.ChunkedArray, subtrees: int) -> tuple[np.ndarray, np.ndarra
             keys.append(key)
             counts.append(count.astype(np.uint32))
             del key, count
-            if len(keys) > 2:
+            if sum(map(len, keys[1:])) > max(1_000_000, len(keys[0]) // 2):
                 key, count = _tally(keys, counts)
                 keys, counts = [key], [count]
                 del key, count
@@ -301,7 +304,7 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
     common_score = np.log10((common_count + 0.1) / everything)
     end_score = float(np.log10((ends + 0.1) / everything))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_portions = max(size // PORTION_BYTES + 1, min(2 * docs.sparkSession.sparkContext.defaultParallelism, size // BLOCK_BYTES + 1))
+    n_portions = max(size // PORTION_BYTES + 1, min(2 * docs.sparkSession.sparkContext.defaultParallelism, size // LEAST_PORTION_BYTES + 1))
 
     def read(texts: pa.Table, scores: pa.Table) -> pa.Table:
         """One row with ``own`` per text, and one for each of its words that isn't common."""

@@ -3,8 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from airlock.llm.repeated_bytes import has_factor, string_ranks
+from airlock.llm.suffix_tree import canonical, grams
 
 
 def peak(work) -> int:
@@ -23,3 +25,16 @@ def test_comparing_strings_takes_little_memory():
     assert peak(lambda: found.append(string_ranks(data, 400))) < 26 * len(data)
     assert peak(lambda: found.append(has_factor(found[0]))) < 24 * len(data)
     assert found[1][: len(data) - 399].sum() == 1_000_000 - 399
+
+
+def test_scoring_takes_little_memory_however_many_texts_come():
+    # Words made up for the test.
+    words = np.random.default_rng(4).integers(97, 120, (1_000_000, 6)).astype(np.uint8)
+    words[:, 5] = 32
+    texts = pa.array([row.tobytes().decode() for row in words.reshape(1000, -1)])
+
+    def read() -> None:
+        for _, _, data, bounds in canonical(texts):
+            np.unique(grams(data, bounds), return_inverse=True)
+
+    assert peak(read) < 100_000_000
