@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """``(group, estimate)``: approximate distinct non-null ``value`` per group."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("estimate"))
+    """``(group, estimate)``: approximate distinct non-null ``value`` per group.
+
+    A sketch takes some 10 KB, far more than most groups' values.  So the values
+    are brought together first, and a task holds the sketches of its own groups only.
+    """
+    return df.select(group, value).repartition(group).groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probabilities, accuracy: int = 10_000) -> DataFrame:

@@ -17,6 +17,7 @@ from airlock.functions import to_char, to_decimal, to_instant, to_integer, to_va
 from airlock.operators.conflicts import flag_skipped
 from airlock.operators.intervals import overlapping_pairs
 from airlock.operators.keys import number_rows, with_key
+from airlock.operators.sketches import approx_distinct
 from airlock.streaming.jobs import first_per_key_stream
 
 UTC = dt.timezone.utc
@@ -192,3 +193,14 @@ def test_skip_and_number_match_a_row_by_row_model(spark, lines, parts):
         if k is not None:
             seen.add(k)
     assert got == expected
+
+
+def test_distinct_estimate_moves_values_instead_of_sketches(spark, capsys):
+    rows = spark.range(4000).selectExpr("id % 40 as route", "id % 1000 as passenger")
+    found = approx_distinct(rows, "route", "passenger")
+    assert {r["route"]: r["estimate"] for r in found.collect()} == {k: pytest.approx(25, abs=1) for k in range(40)}
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    # Printed from the last step to the first: sketches are made after the only exchange.
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
