@@ -1,11 +1,11 @@
-"""Memory that a task takes for a piece of text, so that several fit beside each other."""
+"""Memory and work that tasks take for their texts."""
 
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from airlock.llm.repeated_bytes import has_factor, string_ranks
+from airlock.llm.repeated_bytes import has_factor, string_ranks, without_repeated_bytes
 from airlock.llm.suffix_tree import canonical, grams
 
 
@@ -38,3 +38,10 @@ def test_scoring_takes_little_memory_however_many_texts_come():
             np.unique(grams(data, bounds), return_inverse=True)
 
     assert peak(read) < 100_000_000
+
+
+def test_texts_are_cut_into_stretches_once(spark):
+    docs = spark.createDataFrame([(1, "ab" * 300), (2, "ab" * 250)], "doc_id long, text string")
+    left = without_repeated_bytes(docs)
+    assert left.count() == 2
+    assert " cut(" not in left._jdf.queryExecution().executedPlan().toString()
