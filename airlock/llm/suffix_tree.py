@@ -39,7 +39,7 @@ LEAST_DIVERGENCE = 12.0
 #: Weight of the shorter context's distribution, in observations.
 SMOOTHING = 4.0
 #: Words of at least this share of all words are scored where the text is read.
-COMMON_WORD = 2e-6
+COMMON_WORD = 5e-7
 #: Bytes of text that are worked on at a time; each takes about 80 bytes of memory.
 BLOCK_BYTES = 1 << 20
 #: Bytes of text in a portion at least.
@@ -49,6 +49,8 @@ PORTION_BYTES = 3 << 23
 
 #: Grams that are hashed at a time.
 GRAMS_AT_ONCE = 1 << 19
+#: Grams that are sorted together before they are merged with earlier ones.
+GRAMS_SORTED = 1 << 22
 
 _BYTE = np.uint64(8)
 _TOP_GRAM = np.uint64((1 << 8 * (TOP + 1)) - 1)
@@ -81,6 +83,11 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return found
 
 
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
 def _tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sum the counts of equal keys.  Empties both lists, so that their arrays don't stay in memory."""
     if not keys:
@@ -118,10 +125,12 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for _, _, data, bounds in canonical(batch.column(0)):
-            for gram, found in ((True, grams(data, bounds) & _TOP_GRAM), (False, word_hashes(data, bounds)[0])):
-                key, count = np.unique(found, return_counts=True)
-                held[gram][0].append(key)
-                held[gram][1].append(count)
+            # The top's grams have four bytes, which sort faster.
+            for gram, found in ((True, (grams(data, bounds) & _TOP_GRAM).astype(np.uint32)), (False, word_hashes(data, bounds)[0])):
+                found.sort()
+                first = _firsts(found)
+                held[gram][0].append(found[first].astype(np.uint64))
+                held[gram][1].append(np.diff(first, append=len(found)))
             yield from given(3_000_000)
     yield from given(1)
 
@@ -203,50 +212,79 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
-def asked(column: pa.ChunkedArray, subtrees: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct grams of texts with their counts, those of one group of subtrees together, and where each group begins.
-
-    Within a group they are sorted by the next byte, then by the context from its end.
-    """
+def distinct_grams(column: pa.ChunkedArray, counted: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
+    """The distinct grams of texts, sorted by the next byte, then by the context from its end, and their counts if wanted."""
     keys: list[np.ndarray] = []
     counts: list[np.ndarray] = []
+    fresh: list[np.ndarray] = []
+
+    def sort() -> None:
+        # Sorting numbers alone is much faster than finding the order of numbers with counts.
+        found = np.concatenate(fresh)
+        fresh.clear()
+        found.sort()
+        first = _firsts(found)
+        keys.append(found[first])
+        counts.append(np.diff(first, append=len(found)).astype(np.uint32))
+
+    def merge() -> None:
+        if counted:
+            key, count = _tally(keys, counts)
+            keys[:], counts[:] = [key], [count]
+        else:
+            key = np.concatenate(keys)
+            keys.clear(), counts.clear()
+            key.sort()
+            keys.append(key[_firsts(key)])
+
     for chunk in column.chunks:
         for _, _, data, bounds in canonical(chunk):
-            key, count = np.unique(grams(data, bounds).byteswap(), return_counts=True)
-            keys.append(key)
-            counts.append(count.astype(np.uint32))
-            del key, count
-            if sum(map(len, keys[1:])) > max(1_000_000, len(keys[0]) // 2):
-                key, count = _tally(keys, counts)
-                keys, counts = [key], [count]
-                del key, count
-    gram, count = _tally(keys, counts)
-    gram.byteswap(inplace=True)
-    group = np.empty(len(gram), np.int32)
-    for at in range(0, len(gram), GRAMS_AT_ONCE):
-        part = gram[at : at + GRAMS_AT_ONCE]
+            fresh.append(grams(data, bounds).byteswap(inplace=True))
+            if sum(map(len, fresh)) >= GRAMS_SORTED:
+                sort()
+                if sum(map(len, keys[1:])) > len(keys[0]) // 2:
+                    merge()
+    if fresh:
+        sort()
+    if len(keys) > 1:
+        merge()
+    return keys[0], counts[0] if counted else None
+
+
+def by_subtree(key: np.ndarray, subtrees: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the grams of each group of subtrees together, and where each group begins."""
+    group = np.empty(len(key), np.min_scalar_type(subtrees))
+    for at in range(0, len(key), GRAMS_AT_ONCE):
+        part = key[at : at + GRAMS_AT_ONCE].byteswap()
         group[at : at + GRAMS_AT_ONCE] = mixed((part & _TOP_GRAM << _BYTE) >> _BYTE) % np.uint64(subtrees)
-    order = np.argsort(group, kind="stable")
-    begins = np.cumsum([0, *np.bincount(group, minlength=subtrees)])
-    del group
-    gram = gram[order]
-    return gram, count[order], begins
+    return np.argsort(group, kind="stable"), np.cumsum([0, *np.bincount(group, minlength=subtrees)])
+
+
+def looked_up(found: np.ndarray, key: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The score of each gram found, all of which are among the sorted keys."""
+    order = np.argsort(found)
+    found = found[order]
+    first = _firsts(found)
+    result = np.empty(len(found), score.dtype)
+    result[order] = np.repeat(score[np.searchsorted(key, found[first])], np.diff(first, append=len(found)))
+    return result
 
 
 def gram_scores(portions: DataFrame, tree: Tree, subtrees: int) -> DataFrame:
-    """For each portion of the texts and group of subtrees, the log10 probabilities of its grams, in the order of ``asked``."""
+    """For each portion of the texts and group of subtrees, the log10 probabilities of its grams, in the order of ``by_subtree``."""
 
     def ask(group: pa.Table) -> pa.Table:
-        gram, count, begins = asked(group["text"], subtrees)
-        spans = [(k, slice(begins[k], begins[k + 1])) for k in range(subtrees) if begins[k] < begins[k + 1]]
         portion, trained = group["portion"][0].as_py(), group["trained"][0].as_py()
+        key, count = distinct_grams(group["text"], trained)
+        order, begins = by_subtree(key, subtrees)
+        spans = [(k, order[begins[k] : begins[k + 1]]) for k in range(subtrees) if begins[k] < begins[k + 1]]
         return pa.table(
             {
                 "subtree": pa.array([k for k, _ in spans], pa.int32()),
                 "portion": pa.array([portion] * len(spans), pa.int64()),
                 "trained": pa.array([trained] * len(spans), pa.bool_()),
-                "grams": pa.array([packed(np.diff(gram[at].byteswap(), prepend=np.uint64(0))) for _, at in spans], pa.binary()),
-                "counts": pa.array([packed(count[at].astype(np.uint32)) if trained else None for _, at in spans], pa.binary()),
+                "grams": pa.array([packed(np.diff(key[at], prepend=np.uint64(0))) for _, at in spans], pa.binary()),
+                "counts": pa.array([packed(count[at]) if trained else None for _, at in spans], pa.binary()),
             }
         )
 
@@ -308,21 +346,20 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
 
     def read(texts: pa.Table, scores: pa.Table) -> pa.Table:
         """One row with ``own`` per text, and one for each of its words that isn't common."""
-        asked_gram, _, begins = asked(texts["text"], n_portions)
-        asked_score = np.zeros(len(asked_gram), np.float32)
+        gram, _ = distinct_grams(texts["text"], counted=False)
+        order, begins = by_subtree(gram, n_portions)
+        gram_score = np.zeros(len(gram), np.float32)
         for k, found in zip(scores["subtree"].to_pylist(), scores["scores"], strict=True):
-            asked_score[begins[k] : begins[k + 1]] = unpacked(found.as_py(), np.float32)
-        order = np.argsort(asked_gram)
-        asked_gram, asked_score = asked_gram[order], asked_score[order]
-        return pa.Table.from_batches(rows_of(texts, asked_gram, asked_score))
+            gram_score[order[begins[k] : begins[k + 1]]] = unpacked(found.as_py(), np.float32)
+        del order
+        return pa.Table.from_batches(rows_of(texts, gram, gram_score))
 
     def rows_of(texts: pa.Table, asked_gram: np.ndarray, asked_score: np.ndarray) -> Iterator[pa.RecordBatch]:
         for batch in texts.select(["id", "text"]).to_batches():
             for first, last, data, bounds in canonical(batch.column(1)):
                 n = last - first
-                gram, inverse = np.unique(grams(data, bounds), return_inverse=True)
                 row = np.repeat(np.arange(n), np.diff(bounds))
-                score = np.bincount(row, asked_score[np.searchsorted(asked_gram, gram)][inverse], n)
+                score = np.bincount(row, looked_up(grams(data, bounds).byteswap(inplace=True), asked_gram, asked_score), n)
                 key, row = word_hashes(data, bounds)
                 key = key.view(np.int64)
                 at, known = _places(common_key, key)

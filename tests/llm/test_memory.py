@@ -5,8 +5,9 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from airlock.llm import suffix_tree
 from airlock.llm.repeated_bytes import has_factor, string_ranks, without_repeated_bytes
-from airlock.llm.suffix_tree import canonical, grams
+from airlock.llm.suffix_tree import canonical, distinct_grams, grams
 
 
 def peak(work) -> int:
@@ -45,3 +46,18 @@ def test_texts_are_cut_into_stretches_once(spark):
     left = without_repeated_bytes(docs)
     assert left.count() == 2
     assert " cut(" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grams_are_merged_a_few_times_only(monkeypatch):
+    # Words made up for the test.
+    words = np.random.default_rng(5).integers(97, 120, (1_500_000, 4)).astype(np.uint8)
+    words[:, 3] = 32
+    texts = pa.chunked_array([pa.array([row.tobytes().decode() for row in words.reshape(1000, -1)])])
+    merged, tally = [], suffix_tree._tally
+    monkeypatch.setattr(suffix_tree, "_tally", lambda keys, counts: merged.append(sum(map(len, keys))) or tally(keys, counts))
+    key, count = distinct_grams(texts)
+    found = np.concatenate([grams(data, bounds) for _, _, data, bounds in canonical(texts.chunk(0))])
+    expected, n = np.unique(found.byteswap(), return_counts=True)
+    assert np.array_equal(key, expected) and np.array_equal(count, n)
+    assert np.array_equal(distinct_grams(texts, counted=False)[0], expected)
+    assert sum(merged) < 1.5 * len(found)
