@@ -120,14 +120,28 @@ def key_gap_report(spark: SparkSession, feed_dir: str, location: str | None = No
     """Per keyed table: keys quarantine_load drew, stored and left unused."""
     outcomes = quarantine_load(spark, feed_dir, location)
     keyed = [t for t in FEED_TABLES if AIRLINE[t].generated_key is not None]
+    return key_gaps(outcomes.where(F.col("table_name").isin(keyed)))
+
+
+def key_gaps(outcomes: DataFrame) -> DataFrame:
+    """Per table of ``outcomes``: how many different lines it has, and which are not stored.
+
+    Lines are counted in bitmaps of consecutive numbers, which are much smaller to move than the lines.
+    """
+    unused = F.when(F.col("outcome") != "stored", F.col("line_no"))
+    parts = outcomes.groupBy("table_name", F.bitmap_bucket_number("line_no").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("lines"),
+        F.count(F.when(F.col("outcome") == "stored", 1)).alias("stored"),
+        F.min(unused).alias("first_unused"),
+        F.max("line_no").alias("max_key"),
+    )
     return (
-        outcomes.where(F.col("table_name").isin(keyed))
-        .groupBy("table_name")
+        parts.groupBy("table_name")
         .agg(
-            F.count_distinct("line_no").alias("drawn"),
-            F.count(F.when(F.col("outcome") == "stored", 1)).alias("stored"),
-            F.min(F.when(F.col("outcome") != "stored", F.col("line_no"))).alias("first_unused"),
-            F.max("line_no").alias("max_key"),
+            F.sum(F.bitmap_count("lines")).alias("drawn"),
+            F.sum("stored").alias("stored"),
+            F.min("first_unused").alias("first_unused"),
+            F.max("max_key").alias("max_key"),
         )
         .select(
             "table_name", "drawn", "stored", (F.col("drawn") - F.col("stored")).alias("unused"),

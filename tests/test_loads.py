@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airlock.plans import checks
 from airlock.plans.airline import AIRLINE, FEEDS
+from airlock.plans.loads import key_gaps
 from airlock.sources.dataset import Dataset
 from airlock.streaming import jobs
 
@@ -180,3 +181,22 @@ def test_a_booking_a_year_late_counts_in_its_hour(spark, location):
     jobs.hourly_bookings_stream(spark, f"{location}/landing", FEEDS["bookings"], f"{location}/sums", f"{location}/state")
     got = {r.hour_start.year: (r.bookings, str(r.amount)) for r in jobs.hourly_totals(spark, f"{location}/sums").collect()}
     assert got == {2027: (2, "5.00"), 2026: (1, "2.50")}
+
+
+def test_key_gaps_count_lines_without_moving_them(spark):
+    lines = [("seats", n, "stored" if n % 5 else "skipped") for n in (*range(1, 41), 32768, 32769, 70000, 70000)]
+    lines += [("flights", n, "stored") for n in (7, 9)] + [("flights", None, "quarantined")]
+    found = key_gaps(spark.createDataFrame(lines, "table_name string, line_no bigint, outcome string"))
+    assert {tuple(r) for r in found.collect()} == {("seats", 43, 34, 9, 5, 70000), ("flights", 2, 2, 0, None, 9)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not any("line_no" in line for line in moved)
+
+
+def test_only_lines_asked_for_are_turned_into_text(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "line_no bigint, city string")
+    rows = spark.createDataFrame([(2, None), (3, "as it came")], "line_no bigint, _line string")
+    found = Dataset._with_content(rows, lines, "line_no")
+    assert {tuple(r) for r in found.collect()} == {(2, '{"city":"b"}'), (3, "as it came")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS _raw") < plan.index("LeftSemi")
