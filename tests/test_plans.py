@@ -9,6 +9,7 @@ import inspect
 
 import pytest
 
+from airlock.operators.conflicts import flag_skipped
 from airlock.operators.validate import orphan_violations
 from airlock.plans import checks, network, reports, rules
 
@@ -57,3 +58,18 @@ def test_reference_check_groups_no_parent_keys(spark):
     assert sorted(r.line_no for r in found.collect()) == [4, 5]
     grouped = [n for n in _nodes(found._jdf.queryExecution().sparkPlan()) if n.nodeName() == "HashAggregate"]
     assert len(grouped) == 2  # the two steps that group the references
+
+
+def test_references_are_tested_without_moving_the_rows(spark):
+    rows = spark.range(4_000_000).selectExpr("id as line_no", "if(id % 1000 = 0, null, id - 100) as parent_id")
+    parents = spark.range(-100, 3_999_000).where("id <> 63").toDF("key")
+    found = orphan_violations(rows, "parent_id", parents, "line_no", eager=True)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["value"] for r in found.collect()} == {63} | set(range(3_999_000, 3_999_900))
+
+
+def test_rows_stay_in_place_when_few_keys_collide(spark):
+    rows = spark.range(4_000_000).selectExpr("id as line_no", "if(id = 3999999, 7, id) as key")
+    flagged = flag_skipped(rows, ("key",), "line_no")
+    assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert [r["line_no"] for r in flagged.where("_skipped").collect()] == [3999999]
